@@ -145,7 +145,7 @@ def apply_batch(
 
         step = A.DATA_QUALITY_CHECKS
         stg_now = store.read("stg_claims", schemas.CLAIM)
-        mart_now = store.read("fct_claims", schemas.MART)
+        mart_now = store.read("fct_claims", schemas.MART).persist()
         results = Q.dq_check_rows(Q.dq_suite(stg_now, mart_now), run_id, clock())
         store.append_control("data_quality_results", results, "check_time", list(Q.DQ_COLUMNS[:-1]))
         stored = store.read_control("data_quality_results", schemas.DQ_RESULT)
@@ -160,7 +160,7 @@ def apply_batch(
             "raw_record_count": row.get("raw_record_count", 0),
             "valid_record_count": row.get("valid_record_count", 0),
             "rejected_record_count": row.get("rejected_record_count", 0),
-            "mart_record_count": store.read("fct_claims").count(),
+            "mart_record_count": mart_now.count(),
         }
         store.append_control(
             "pipeline_audit",
@@ -168,6 +168,7 @@ def apply_batch(
             "start_time",
             ["run_id", "batch_file", "start_time", "run_status", "seq"],
         )
+        mart_now.unpersist()
         return {"run_id": run_id, "batch_file": batch_file, "run_status": A.SUCCESS, **result}
     except Exception as exc:
         try:

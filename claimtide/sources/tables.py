@@ -18,7 +18,7 @@ import re
 import uuid
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimtide.functions.timeutil import utc_date
@@ -44,12 +44,6 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return os.path.join(work_root(spark), f"{label}-{uuid.uuid4().hex}")
 
 
-def _local(path: str) -> str | None:
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return None if re.match(r"^[a-zA-Z][a-zA-Z0-9+.-]*://", path) else path
-
-
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -107,6 +101,16 @@ class TableStore:
             reader = reader.schema(schema)
         return reader.parquet(self.path(name, v))
 
+    def _next_version(self, name: str) -> int:
+        """One past every version folder, complete or not, so a write that died
+        half-way is never reused or overwritten."""
+        seen = [int(m.group(1)) for c in list_dir(self.spark, os.path.join(self.root, name)) if (m := re.fullmatch(r"v=(\d+)", c))]
+        return max(seen, default=0) + 1
+
+    def next_path(self, name: str) -> str:
+        """Folder for the next version of ``name`` (visible once complete)."""
+        return self.path(name, self._next_version(name))
+
     def replace(
         self,
         name: str,
@@ -119,10 +123,13 @@ class TableStore:
         With ``partition_by`` the rows are clustered so each partition value is
         written by one task, sorted by ``sort_within`` for min/max skipping.
         """
-        v = (self.version(name) or 0) + 1
+        v = self._next_version(name)
         out = df
         if partition_by:
-            out = out.repartition(*[F.col(c) for c in partition_by])
+            # An explicit partition count keeps adaptive execution from folding
+            # every folder into one writing task.
+            tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            out = out.repartition(tasks, *[F.col(c) for c in partition_by])
             out = out.sortWithinPartitions(*partition_by, *sort_within)
         writer = out.write.mode("errorifexists")
         if partition_by:
@@ -148,11 +155,3 @@ class TableStore:
         if not exists(self.spark, path):
             return self.spark.createDataFrame([], schema)
         return self.spark.read.parquet(path).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-
-
-def null_safe_equal(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    out = None
-    for c in cols:
-        cond = left[c].eqNullSafe(right[c])
-        out = cond if out is None else out & cond
-    return out

@@ -1,45 +1,48 @@
 """Applying many landed batches, in landing order, as one set-based job.
 
-Applying batches one at a time costs one rewrite of staging per batch.  Here
-the whole sequence is computed at once:
-
-* Every batch's valid rows are reduced per (claim id, batch) to an *event*:
-  newest row, second-newest version, smallest version, row count
-  (``claimtide.operators.merge.top_two``).
-* Per claim id the events are ordered by landing order and scanned with
-  window functions.  A claim's stored rows only ever move forward in version:
-  a stored row is replaced by the newest row of a later batch exactly when
-  that batch's newest version is greater than the stored version.  So the
-  final value of a stored row is the first update event attaining the largest
-  newest-version seen, if that exceeds the row's own version.
-* A batch fails (and changes nothing) when two of its valid rows are newer
-  than one stored row, i.e. when its second-newest version exceeds the
-  smallest current stored version of that claim.  Whether a batch fails
-  depends on earlier batches, including their failures, across all claims.
-  That is settled by a fixpoint over the set of failed batches: assume a set,
-  flag the batches that would fail under it, and repeat with the flags.  Every
-  round confirms at least the batches up to the first disagreement, so it
-  terminates; in practice two or three rounds suffice because failures only
-  interact through the claims they share.
-
-All steps are grouped aggregates and windows partitioned by claim id over one
-event per (claim, batch), so a claim repeated many times inside one batch is
-reduced map-side before it is shuffled.
+Applying batches one at a time costs one rewrite of every table per batch.
+Here the whole sequence is computed at once.
+
+**Upserts per key.**  A batch's source rows for one key are reduced to an
+*event*: newest row, second-newest version, smallest version
+(``claimtide.operators.merge.top_two``).  A key's stored rows only ever move
+forward in version: a stored row is replaced by a later event's newest row
+exactly when that event's newest version is greater than the stored version.
+So the value of a stored row after any batch is "the first update event, so
+far, attaining the largest newest-version, if that exceeds the row's own
+version".  A key first seen when it is not stored yet gets all of that
+batch's source rows inserted (its *creation* event).
+
+**Failing batches.**  A batch fails, and changes nothing, when two of its
+source rows are newer than one stored row - when its second-newest version
+exceeds the smallest current version stored for that key.  Whether a batch
+fails depends on earlier batches and their failures across all keys, so it is
+settled by a fixpoint over the set of failed batches: assume a set, flag the
+batches that would fail under it, repeat with the flags.  Every round
+confirms at least the batches up to the first disagreement, so it terminates;
+in practice two or three rounds do, because failures only interact through
+the keys they share.
+
+Everything is grouped aggregates and windows partitioned by key over one
+event per (key, batch): a key repeated many times inside one batch is reduced
+map-side before it is shuffled, and no step needs all batches in one task.
 """
 
 from __future__ import annotations
 
+from typing import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimtide.functions.rules import INCREMENTAL_RULES, fails_any, first_reason
 from claimtide.operators.claims import CLAIM_COLUMNS, REJECT_COLUMNS, incremental_rule_valid_rows
+from claimtide.operators.mart import MART_COLUMNS
 from claimtide.operators.merge import top_two
 from claimtide.sources.tables import work_root
 
 KEY = "claim_id"
 VERSION = "updated_at"
-PAYLOAD: tuple[str, ...] = ("patient_id", "claim_amount", "claim_status", "claim_date")
 
 
 def landing_order(df: DataFrame) -> DataFrame:
@@ -47,61 +50,77 @@ def landing_order(df: DataFrame) -> DataFrame:
     return df.withColumn("_bo", F.struct("landed_at", "batch_file"))
 
 
-class StagingReplay:
-    """Final staging after a sequence of batches, plus which batches failed.
+class KeyedReplay:
+    """Upserts of a sequence of batches into a stored table, computed at once.
 
-    ``stored`` is staging before the first batch (any number of rows per id);
-    ``batches`` holds the landed rows with ``batch_file`` and ``landed_at``.
+    ``stored``: the table before the first batch (any number of rows per key).
+    ``source``: rows to upsert, with ``_bo`` telling their batch.
     """
 
-    def __init__(self, stored: DataFrame, batches: DataFrame, max_rounds: int | None = None):
+    def __init__(
+        self,
+        stored: DataFrame,
+        source: DataFrame,
+        columns: Sequence[str],
+        key: str = KEY,
+        version: str = VERSION,
+        max_rounds: int | None = None,
+    ):
         work_root(stored.sparkSession)  # makes sure checkpoints have a shared folder
-        self.stored = stored.select(*CLAIM_COLUMNS)
-        self.batches = landing_order(batches)
+        self.columns = list(columns)
+        self.key, self.version = key, version
+        self.payload = [c for c in self.columns if c not in (key, version)]
+        self.stored = stored.select(*self.columns)
+        self.source = source.select("_bo", *self.columns)
         self.max_rounds = max_rounds
-        valid = incremental_rule_valid_rows(self.batches).select("_bo", *CLAIM_COLUMNS)
-        self.valid = valid
-        agg = top_two(valid, [KEY, "_bo"], VERSION, PAYLOAD)
+        agg = top_two(self.source.filter(F.col(key).isNotNull()), [key, "_bo"], version, self.payload)
         batch_events = agg.select(
-            KEY,
+            key,
             "_bo",
             F.lit(1).alias("_is_batch"),
-            F.col(f"_top.{VERSION}").alias("_m1"),
+            F.col(f"_top.{version}").alias("_m1"),
             "_second",
             "_min",
             "_top",
+            "_n",
         )
-        touched = batch_events.select(KEY).distinct()
-        base = self.stored.join(touched, KEY, "left_semi")
-        base_events = base.groupBy(KEY).agg(F.min(VERSION).alias("_min")).select(
-            KEY,
+        touched = batch_events.select(key).distinct()
+        base = self.stored.join(touched, key, "left_semi")
+        base_events = base.groupBy(key).agg(F.min(version).alias("_min"), F.count(F.lit(1)).alias("_n")).select(
+            key,
             F.lit(None).cast(batch_events.schema["_bo"].dataType).alias("_bo"),
             F.lit(0).alias("_is_batch"),
-            F.lit(None).cast("timestamp").alias("_m1"),
-            F.lit(None).cast("timestamp").alias("_second"),
+            F.lit(None).cast(batch_events.schema["_m1"].dataType).alias("_m1"),
+            F.lit(None).cast(batch_events.schema["_m1"].dataType).alias("_second"),
             "_min",
             F.lit(None).cast(batch_events.schema["_top"].dataType).alias("_top"),
+            "_n",
         )
         events = batch_events.unionByName(base_events).withColumn("_ord", F.struct("_is_batch", "_bo"))
         # Reused by every round of the fixpoint: cut the lineage once.
         self.events = events.checkpoint()
-        self._failed = None
+        self._failed: DataFrame | None = None
+        self._scanned: DataFrame | None = None
+        self.rounds = 0
 
     # -- fixpoint ---------------------------------------------------------------
 
     def _scan(self, failed: DataFrame) -> DataFrame:
         """Events annotated under the assumption that ``failed`` batches fail."""
+        k = self.key
         ev = self.events.join(failed.select("_bo", F.lit(True).alias("_failed")), "_bo", "left")
-        by_key = Window.partitionBy(KEY).orderBy("_ord")
+        by_key = Window.partitionBy(k).orderBy("_ord")
         before = by_key.rowsBetween(Window.unboundedPreceding, -1)
         upto = by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        whole = Window.partitionBy(KEY)
+        whole = Window.partitionBy(k)
         is_batch = F.col("_is_batch") == 1
         ev = ev.withColumn("_ok", ~F.coalesce(F.col("_failed"), F.lit(False)))
         ev = ev.withColumn(
             "_created_before", F.coalesce(F.max(F.col("_ok").cast("int")).over(before), F.lit(0)) == 1
         ).withColumn(
-            "_frozen", F.coalesce(F.max(F.when(~is_batch, F.col("_min").isNull())).over(whole), F.lit(False))
+            # Stored rows without a version never match, so never change.
+            "_frozen",
+            F.coalesce(F.max(F.when(~is_batch, F.col("_min").isNull())).over(whole), F.lit(False)),
         )
         ev = ev.withColumn("_is_creation", is_batch & F.col("_ok") & ~F.col("_created_before")).withColumn(
             "_is_update", is_batch & F.col("_ok") & F.col("_created_before")
@@ -110,16 +129,20 @@ class StagingReplay:
             "_base_min", F.max(F.when(F.col("_is_creation") | ~is_batch, F.col("_min"))).over(upto)
         ).withColumn("_rm_prev", F.max(F.when(F.col("_is_update"), F.col("_m1"))).over(before))
         cur_min = F.greatest(F.col("_base_min"), F.col("_rm_prev"))
-        fail = is_batch & F.col("_created_before") & ~F.col("_frozen") & F.coalesce(F.col("_second") > cur_min, F.lit(False))
+        fail = (
+            is_batch
+            & F.col("_created_before")
+            & ~F.col("_frozen")
+            & F.coalesce(F.col("_second") > cur_min, F.lit(False))
+        )
         return ev.withColumn("_fail_here", fail)
 
     def failed_batches(self) -> DataFrame:
-        """Batches whose staging merge fails, as ``_bo`` values (cached)."""
+        """Batches whose merge fails, as ``_bo`` values."""
         if self._failed is not None:
             return self._failed
         spark = self.events.sparkSession
         assumed = spark.createDataFrame([], self.events.select("_bo").schema)
-        rounds = 0
         while True:
             flagged = self._scan(assumed).filter("_fail_here").select("_bo").distinct().checkpoint()
             differ = (
@@ -127,35 +150,94 @@ class StagingReplay:
                 + assumed.join(flagged, "_bo", "left_anti").limit(1).count()
             )
             assumed = flagged
-            rounds += 1
+            self.rounds += 1
             if not differ:
                 break
-            if self.max_rounds is not None and rounds >= self.max_rounds:
-                raise RuntimeError(f"batch failures did not settle within {rounds} rounds")
-        self.rounds = rounds
+            if self.max_rounds is not None and self.rounds >= self.max_rounds:
+                raise RuntimeError(f"batch failures did not settle within {self.rounds} rounds")
         self._failed = assumed
         return assumed
 
+    def scanned(self) -> DataFrame:
+        """Events annotated with the settled failures (checkpointed once)."""
+        if self._scanned is None:
+            self._scanned = self._scan(self.failed_batches()).checkpoint()
+        return self._scanned
+
     # -- results ----------------------------------------------------------------
 
-    def final_staging(self) -> DataFrame:
-        ev = self._scan(self.failed_batches())
-        by_key = Window.partitionBy(KEY)
-        updates = ev.filter("_is_update").withColumn("_best", F.max("_m1").over(by_key))
+    def base_rows(self) -> DataFrame:
+        """Rows each key starts from, with ``_from``: NULL for stored rows, the
+        creation batch for inserted ones."""
+        k = self.key
+        creations = self.scanned().filter("_is_creation").select(F.col(k).alias("_k"), F.col("_bo").alias("_from"))
+        created = self.source.join(
+            creations, (F.col(k) == F.col("_k")) & (F.col("_bo") == F.col("_from")), "inner"
+        ).select(*self.columns, "_from")
+        stored = self.stored.withColumn("_from", F.lit(None).cast(self.source.schema["_bo"].dataType))
+        return stored.select(*self.columns, "_from").unionByName(created)
+
+    def _apply_winner(self, winner: str) -> list:
+        take = F.col(winner).isNotNull() & (F.col(f"{winner}.{self.version}") > F.col(self.version))
+        return [
+            F.col(c) if c == self.key else F.when(take, F.col(f"{winner}.{c}")).otherwise(F.col(c)).alias(c)
+            for c in self.columns
+        ]
+
+    def final_rows(self) -> DataFrame:
+        """The table after every batch."""
+        k = self.key
+        updates = self.scanned().filter("_is_update").withColumn("_best", F.max("_m1").over(Window.partitionBy(k)))
         winner = (
             updates.filter(F.col("_m1") == F.col("_best"))
-            .groupBy(KEY)
+            .groupBy(k)
             .agg(F.min(F.struct("_ord", "_top")).alias("_w"))
-            .select(F.col(KEY).alias("_k"), F.col("_w._top").alias("_win"))
+            .select(F.col(k).alias("_k"), F.col("_w._top").alias("_win"))
         )
-        creations = ev.filter("_is_creation").select(KEY, "_bo")
-        created_rows = self.valid.join(creations, [KEY, "_bo"], "left_semi").select(*CLAIM_COLUMNS)
-        base_rows = self.stored.unionByName(created_rows)
-        joined = base_rows.join(winner, F.col(KEY) == F.col("_k"), "left")
-        take = F.col("_win").isNotNull() & (F.col(f"_win.{VERSION}") > F.col(VERSION))
-        return joined.select(
-            *[F.col(c) if c == KEY else F.when(take, F.col(f"_win.{c}")).otherwise(F.col(c)).alias(c) for c in CLAIM_COLUMNS]
+        joined = self.base_rows().join(winner, F.col(k) == F.col("_k"), "left")
+        return joined.select(*self._apply_winner("_win"))
+
+    def rows_after(self, points: DataFrame) -> DataFrame:
+        """The stored rows of each (key, ``_bo``) in ``points`` right after that
+        batch, with ``_bo``; keys not stored by then give no rows."""
+        k = self.key
+        upd = self.scanned().filter("_is_update").select(k, "_bo", "_m1", "_top", F.lit(0).alias("_kind"))
+        pts = points.select(k, "_bo").distinct().select(
+            k,
+            "_bo",
+            F.lit(None).cast(upd.schema["_m1"].dataType).alias("_m1"),
+            F.lit(None).cast(upd.schema["_top"].dataType).alias("_top"),
+            F.lit(1).alias("_kind"),
         )
+        seq = Window.partitionBy(k).orderBy("_bo", "_kind")
+        both = upd.unionByName(pts).withColumn("_neg_pos", -F.row_number().over(seq))
+        # Largest newest-version so far; the earliest event wins ties.
+        best = F.max(F.when(F.col("_kind") == 0, F.struct("_m1", "_neg_pos", "_top"))).over(
+            seq.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        )
+        at = both.withColumn("_w", best).filter(F.col("_kind") == 1).select(
+            F.col(k).alias("_k"), F.col("_bo").alias("_at"), F.col("_w._top").alias("_win")
+        )
+        base = self.base_rows()
+        joined = base.join(
+            at, (F.col(k) == F.col("_k")) & (F.col("_from").isNull() | (F.col("_from") <= F.col("_at")))
+        )
+        return joined.select(*self._apply_winner("_win"), F.col("_at").alias("_bo"))
+
+
+class StagingReplay(KeyedReplay):
+    """Staging after every landed batch: valid rows upserted, newer wins.
+
+    ``batches`` holds the landed rows with ``batch_file`` and ``landed_at``.
+    """
+
+    def __init__(self, stored: DataFrame, batches: DataFrame, max_rounds: int | None = None):
+        self.batches = landing_order(batches)
+        valid = incremental_rule_valid_rows(self.batches).select("_bo", *CLAIM_COLUMNS)
+        super().__init__(stored, valid, CLAIM_COLUMNS, max_rounds=max_rounds)
+
+    def final_staging(self) -> DataFrame:
+        return self.final_rows()
 
     def ok_batches(self) -> DataFrame:
         """Landed rows of the batches whose staging merge succeeds."""
@@ -177,3 +259,177 @@ def replay_rejects(stored: DataFrame, ok_batches: DataFrame) -> DataFrame:
     present = stored.select(KEY, VERSION).filter(F.col(KEY).isNotNull() & F.col(VERSION).isNotNull())
     added = earliest.join(present, [KEY, VERSION], "left_anti").select(*REJECT_COLUMNS)
     return stored.select(*REJECT_COLUMNS).unionByName(added).unionByName(partial)
+
+
+def mart_source(staging: StagingReplay, patients: DataFrame) -> DataFrame:
+    """Per successful batch, the mart merge's source: staging rows right after
+    the batch for every claim id the batch names (valid or not), joined to the
+    staged roster on the exact member id; with ``_bo``."""
+    touches = staging.ok_batches().filter(F.col(KEY).isNotNull()).select(KEY, "_bo")
+    rows = staging.rows_after(touches)
+    return rows.join(patients.select("patient_id", "patient_name", "state"), "patient_id", "inner").select(
+        "_bo", *MART_COLUMNS
+    )
+
+
+class MartReplay(KeyedReplay):
+    """The claims mart after every landed batch whose staging merge succeeded.
+
+    A batch whose mart merge is ambiguous (one mart row would take two source
+    rows, e.g. a member with two roster versions) leaves the mart unchanged.
+    """
+
+    def __init__(self, mart: DataFrame, staging: StagingReplay, patients: DataFrame, max_rounds: int | None = None):
+        self.staging = staging
+        super().__init__(mart, mart_source(staging, patients), MART_COLUMNS, max_rounds=max_rounds)
+
+
+# --- audit of a replay ------------------------------------------------------------
+
+AUDIT_REPLAY_COLUMNS: tuple[str, ...] = (
+    "batch_file",
+    "landed_at",
+    "run_status",
+    "error_step",
+    "raw_record_count",
+    "valid_record_count",
+    "rejected_record_count",
+    "mart_record_count",
+    "duplicate_claim_ids",
+    "invalid_claim_status",
+    "null_required_fields",
+    "negative_claim_amount",
+    "staging_claim_missing_from_mart",
+)
+
+_ROW_CHECKS = ("invalid_claim_status", "null_required_fields", "negative_claim_amount")
+_ALL_CHECKS = ("duplicate_claim_ids", *_ROW_CHECKS, "staging_claim_missing_from_mart")
+
+
+def running_totals(deltas: DataFrame, batches: DataFrame, value_cols: Sequence[str]) -> DataFrame:
+    """For every batch (``_bo`` with ``landed_at``), the sum of ``value_cols``
+    over all deltas of batches up to and including it.
+
+    Two-level prefix sum: within each landing day, then across days, so no
+    window ever holds all batches in one task.
+    """
+    per_batch = deltas.groupBy("_bo").agg(*[F.sum(c).alias(c) for c in value_cols])
+    day = F.to_date(F.col("_bo.landed_at"))
+    full = batches.select("_bo").distinct().join(per_batch, "_bo", "left").withColumn("_day", day)
+    full = full.fillna(0, subset=list(value_cols))
+    in_day = Window.partitionBy("_day").orderBy("_bo").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = full.select("_bo", "_day", *[F.sum(c).over(in_day).alias(c) for c in value_cols])
+    day_totals = full.groupBy("_day").agg(*[F.sum(c).alias(c) for c in value_cols])
+    before_day = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = day_totals.select(
+        "_day", *[F.coalesce(F.sum(c).over(before_day), F.lit(0)).alias(f"_carry_{c}") for c in value_cols]
+    )
+    return within.join(carried, "_day").select(
+        "_bo", *[(F.col(c) + F.col(f"_carry_{c}")).cast("long").alias(c) for c in value_cols]
+    )
+
+
+def replay_audit(staging: StagingReplay, mart: MartReplay, audit_counts: DataFrame) -> DataFrame:
+    """One audited run per landed batch, as applying the batches in landing
+    order would record it: status, failing step, batch counts and mart size on
+    success, and the five quality-check counts for runs that reach the checks.
+
+    ``audit_counts`` is ``batch_audit_counts`` of the landed rows.  Every check
+    count is its value after the full build plus a running sum of per-batch
+    changes: new claim ids, stored rows superseded, claims entering the mart.
+    """
+    from claimtide.operators.quality import dq_missing_from_mart
+
+    k, v = KEY, VERSION
+    batches = staging.batches.select("_bo", "batch_file", "landed_at").distinct()
+    s_ev = staging.scanned()
+    m_ev = mart.scanned()
+    s_create = s_ev.filter("_is_creation").select(k, "_bo", "_n")
+    m_create = m_ev.filter("_is_creation").select(k, F.col("_bo").alias("_mbo"), F.col("_n").alias("_mn"))
+
+    # Stored rows breaking a row-level check stop counting once superseded.
+    stored = staging.stored
+    flags = {
+        "invalid_claim_status": ~F.coalesce(F.col("claim_status").isin("PAID", "PENDING", "DENIED"), F.lit(False)),
+        "null_required_fields": F.col("claim_id").isNull()
+        | F.col("patient_id").isNull()
+        | F.col("claim_amount").isNull()
+        | F.col("claim_date").isNull()
+        | F.col(v).isNull(),
+        "negative_claim_amount": F.coalesce(F.col("claim_amount") < 0, F.lit(False)),
+    }
+    bad = stored.select(*CLAIM_COLUMNS, *[e.cast("int").alias(c) for c, e in flags.items()])
+    bad = bad.filter(" + ".join(_ROW_CHECKS) + " > 0").groupBy(*bad.columns).agg(F.count(F.lit(1)).alias("_mult"))
+    upd = s_ev.filter("_is_update").select(F.col(k).alias("_k"), F.col("_bo").alias("_ubo"), "_m1")
+    superseded = (
+        bad.join(upd, (F.col(k) == F.col("_k")) & (F.col("_m1") > F.col(v)))
+        .groupBy(*bad.columns)
+        .agg(F.min("_ubo").alias("_bo"))
+        .select("_bo", *[(-F.col(c) * F.col("_mult")).alias(c) for c in _ROW_CHECKS])
+    )
+    zero = {c: F.lit(0).cast("long") for c in _ALL_CHECKS + ("mart_rows",)}
+
+    def delta(df: DataFrame, **vals) -> DataFrame:
+        cols = {**zero, **vals}
+        return df.select("_bo", *[cols[c].cast("long").alias(c) for c in (*_ALL_CHECKS, "mart_rows")])
+
+    in_mart0 = mart.stored.select(k).distinct()
+    s0_counts = stored.groupBy(k).agg(F.count(F.lit(1)).alias("_n0")).join(in_mart0, k, "left_anti")
+    deltas = (
+        delta(s_create, duplicate_claim_ids=(F.col("_n") >= 2).cast("long"), staging_claim_missing_from_mart=F.col("_n"))
+        .unionByName(delta(superseded, **{c: F.col(c) for c in _ROW_CHECKS}))
+        .unionByName(
+            delta(
+                s_create.join(m_create, k).select(F.col("_mbo").alias("_bo"), "_n"),
+                staging_claim_missing_from_mart=-F.col("_n"),
+            )
+        )
+        .unionByName(
+            delta(
+                s0_counts.join(m_create, k).select(F.col("_mbo").alias("_bo"), "_n0"),
+                staging_claim_missing_from_mart=-F.col("_n0"),
+            )
+        )
+        .unionByName(delta(m_create.select(F.col("_mbo").alias("_bo"), "_mn"), mart_rows=F.col("_mn")))
+    )
+    totals = running_totals(deltas, batches, (*_ALL_CHECKS, "mart_rows"))
+
+    # Values right after the full build: four scalars.
+    row_counts = stored.agg(*[F.count_if(e).cast("long").alias(c) for c, e in flags.items()]).first()
+    base = {c: row_counts[c] for c in _ROW_CHECKS}
+    base["duplicate_claim_ids"] = (
+        stored.groupBy(k).count().agg(F.count_if(F.col("count") > 1).cast("long")).first()[0]
+    )
+    base["staging_claim_missing_from_mart"] = dq_missing_from_mart(stored, mart.stored).first()[0]
+    base["mart_rows"] = mart.stored.count()
+
+    failed_stg = staging.failed_batches().select("_bo", F.lit(True).alias("_fs"))
+    failed_mart = mart.failed_batches().select("_bo", F.lit(True).alias("_fm"))
+    runs = (
+        batches.join(totals, "_bo", "left")
+        .join(failed_stg, "_bo", "left")
+        .join(failed_mart, "_bo", "left")
+        .join(audit_counts, "batch_file", "left")
+    )
+    reached = ~F.coalesce(F.col("_fs"), F.lit(False)) & ~F.coalesce(F.col("_fm"), F.lit(False))
+    checks = {c: F.when(reached, F.lit(base[c]) + F.coalesce(F.col(c), F.lit(0))) for c in _ALL_CHECKS}
+    any_fail = None
+    for e in checks.values():
+        any_fail = (e > 0) if any_fail is None else any_fail | (e > 0)
+    step = (
+        F.when(F.coalesce(F.col("_fs"), F.lit(False)), F.lit("VALID_CLAIMS_MERGE"))
+        .when(F.coalesce(F.col("_fm"), F.lit(False)), F.lit("MART_MERGE"))
+        .when(any_fail, F.lit("DATA_QUALITY_CHECKS"))
+    )
+    ok = step.isNull()
+    return runs.select(
+        "batch_file",
+        "landed_at",
+        F.when(ok, F.lit("SUCCESS")).otherwise(F.lit("FAILED")).alias("run_status"),
+        step.alias("error_step"),
+        *[F.when(ok, F.col(c)).alias(c) for c in ("raw_record_count", "valid_record_count", "rejected_record_count")],
+        F.when(ok, F.lit(base["mart_rows"]) + F.coalesce(F.col("mart_rows"), F.lit(0))).cast("long").alias(
+            "mart_record_count"
+        ),
+        *[checks[c].cast("long").alias(c) for c in _ALL_CHECKS],
+    )

@@ -11,7 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimtide.operators import claims as C
-from claimtide.operators.replay import StagingReplay, replay_rejects as _replay_rejects
+from claimtide.operators.mart import enrich_claims
+from claimtide.operators.patients import stage_patients
+from claimtide.operators.reconcile import batch_audit_counts
+from claimtide.operators.replay import MartReplay, StagingReplay, replay_audit
+from claimtide.operators.replay import replay_rejects as _replay_rejects
 from claimtide.sources.tables import read_table
 
 
@@ -53,3 +57,28 @@ def rebuild_replay_differences(spark: SparkSession, tables_dir: str) -> DataFram
     same = (replay_rows == 1) & in_rebuild & F.coalesce(F.col("_rep").eqNullSafe(F.col("_reb")), F.lit(False))
     out = both.select("claim_id", replay_rows.alias("replay_rows"), in_rebuild.alias("in_rebuild"), same.alias("same_values"))
     return out.filter(~((F.col("replay_rows") == 1) & F.col("in_rebuild") & F.col("same_values")))
+
+
+def _mart_replay(spark: SparkSession, tables_dir: str) -> MartReplay:
+    raw, batches = _inputs(spark, tables_dir)
+    patients = stage_patients(read_table(spark, tables_dir, "raw_patients"))
+    stg = C.stage_claims(raw)
+    staging = StagingReplay(stg, batches)
+    return MartReplay(enrich_claims(stg, patients), staging, patients)
+
+
+def replay_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claims mart after every landed batch is applied in landing order: each
+    batch whose staging merge succeeds refreshes the mart for the claims it
+    names, from staging right after that batch; an ambiguous mart merge
+    leaves the mart unchanged for that batch."""
+    return _mart_replay(spark, tables_dir).final_rows()
+
+
+def replay_run_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed batch, the audited run that applying the batches in landing
+    order records: outcome, failing step, counts on success and the five
+    quality-check counts for runs that reach the checks."""
+    mart_replay = _mart_replay(spark, tables_dir)
+    _, batches = _inputs(spark, tables_dir)
+    return replay_audit(mart_replay.staging, mart_replay, batch_audit_counts(batches))

@@ -50,3 +50,101 @@ def replay(stg_rows, rej_rows, batches):
             if isnull(x['claim_id']) or isnull(x['updated_at']) or (x['claim_id'], x['updated_at']) not in keys:
                 R.append(x)
     return S, R, failed
+
+
+def merge_mart(M, S, patients, batch_rows):
+    """One mart merge: returns (new mart, conflict)."""
+    ids = {r['claim_id'] for r in batch_rows if not isnull(r['claim_id'])}
+    by_pid = {}
+    for p in patients:
+        by_pid.setdefault(p['patient_id'], []).append(p)
+    src = []
+    for s in S:
+        if s['claim_id'] in ids:
+            for p in by_pid.get(s['patient_id'], []):
+                row = dict(s)
+                row['patient_name'] = p['patient_name']
+                row['state'] = p['state']
+                src.append(row)
+    mart_ids = {m['claim_id'] for m in M}
+    out = []
+    for m in M:
+        newer = [s for s in src if s['claim_id'] == m['claim_id'] and not isnull(m['updated_at'])
+                 and s['updated_at'] > m['updated_at']]
+        if len(newer) >= 2:
+            return M, True
+        out.append(dict(newer[0]) if newer else m)
+    out += [dict(s) for s in src if s['claim_id'] not in mart_ids]
+    return out, False
+
+
+def replay_with_mart(stg_rows, rej_rows, mart_rows, patients, batches):
+    """Staging, quarantine and mart after each batch in order, one at a time."""
+    M = [dict(r) for r in mart_rows]
+    S = [dict(r) for r in stg_rows]
+    R = [dict(r) for r in rej_rows]
+    failed_stg, failed_mart = [], []
+    for bf, rows in batches:
+        S2, R2, f = replay(S, R, [(bf, rows)])
+        if f:
+            failed_stg.append(bf)
+            continue
+        S, R = S2, R2
+        M, conflict = merge_mart(M, S, patients, rows)
+        if conflict:
+            failed_mart.append(bf)
+    return S, R, M, failed_stg, failed_mart
+
+
+def dq_counts(S, M):
+    ids = {}
+    for r in S:
+        ids[r['claim_id']] = ids.get(r['claim_id'], 0) + 1
+    mart_ids = {m['claim_id'] for m in M}
+    return (
+        sum(1 for n in ids.values() if n > 1),
+        sum(1 for r in S if r['claim_status'] not in ACC),
+        sum(1 for r in S if any(isnull(r[c]) for c in ('claim_id', 'patient_id', 'claim_amount', 'claim_date', 'updated_at'))),
+        sum(1 for r in S if not isnull(r['claim_amount']) and r['claim_amount'] < 0),
+        sum(1 for r in S if r['claim_id'] not in mart_ids),
+    )
+
+
+def audit_counts(rows):
+    raw = len(rows)
+    valid = rejected = 0
+    for r in rows:
+        st = norm(r['claim_status'])
+        oks = [not isnull(r['claim_id']), not isnull(r['patient_id']), not isnull(r['claim_amount']),
+               None if isnull(r['claim_amount']) else r['claim_amount'] >= 0,
+               None if st is None else st in ACC, not isnull(r['claim_date']), not isnull(r['updated_at'])]
+        valid += all(o is True for o in oks)
+        rejected += any(o is False for o in oks)
+    return raw, valid, rejected
+
+
+def replay_runs(stg_rows, rej_rows, mart_rows, patients, batches):
+    """Audit outcome of each batch applied in order: (batch_file, status, step,
+    raw, valid, rejected, mart rows, five check counts)."""
+    M = [dict(r) for r in mart_rows]
+    S = [dict(r) for r in stg_rows]
+    R = [dict(r) for r in rej_rows]
+    out = []
+    none5 = (None,) * 5
+    for bf, rows in batches:
+        S2, R2, f = replay(S, R, [(bf, rows)])
+        if f:
+            out.append((bf, 'FAILED', 'VALID_CLAIMS_MERGE', None, None, None, None) + none5)
+            continue
+        S, R = S2, R2
+        M2, conflict = merge_mart(M, S, patients, rows)
+        if conflict:
+            out.append((bf, 'FAILED', 'MART_MERGE', None, None, None, None) + none5)
+            continue
+        M = M2
+        dq = dq_counts(S, M)
+        if any(dq):
+            out.append((bf, 'FAILED', 'DATA_QUALITY_CHECKS', None, None, None, None) + dq)
+        else:
+            out.append((bf, 'SUCCESS', None) + audit_counts(rows) + (len(M),) + dq)
+    return out

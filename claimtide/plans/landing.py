@@ -176,8 +176,7 @@ lenient AS (SELECT file_path, line_no,
 
 LANDING_LENIENT_ROWS_SQL = f"WITH {_LENIENT} SELECT * FROM lenient"
 
-LANDING_COERCED_ROWS_SQL = f"""
-WITH {_LENIENT}
+_COERCED = f"""
 SELECT file_path, line_no, claim_id, {strip_sql('patient_id')} AS patient_id,
   CASE WHEN regexp_full_match(claim_amount, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
        THEN TRY_CAST(claim_amount AS DOUBLE) END AS claim_amount,
@@ -189,3 +188,22 @@ SELECT file_path, line_no, claim_id, {strip_sql('patient_id')} AS patient_id,
        END AS updated_at
 FROM lenient
 """
+
+LANDING_COERCED_ROWS_SQL = f"WITH {_LENIENT} {_COERCED}"
+
+STRICT_LANDING_VALIDATION_SQL = f"""
+WITH {_LENIENT},
+coerced AS ({_COERCED}),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY file_path, claim_id ORDER BY updated_at DESC NULLS LAST,
+    patient_id DESC NULLS LAST, claim_amount DESC NULLS LAST, claim_status DESC NULLS LAST,
+    claim_date DESC NULLS LAST) AS rn
+  FROM coerced),
+per_file AS (SELECT file_path, count(*) AS n,
+  count(*) FILTER (WHERE rn = 1 AND claim_id IS NOT NULL AND {strip_sql('claim_id')} <> ''
+    AND patient_id IS NOT NULL AND patient_id <> '' AND claim_amount IS NOT NULL AND claim_amount >= 0
+    AND claim_status IN ('PAID', 'PENDING', 'DENIED') AND claim_date IS NOT NULL AND updated_at IS NOT NULL) AS ok
+  FROM ranked GROUP BY file_path)
+SELECT r.file_path, CAST(coalesce(p.n, 0) AS BIGINT) AS input_count, CAST(coalesce(p.ok, 0) AS BIGINT) AS valid_count,
+       CAST(coalesce(p.n, 0) - coalesce(p.ok, 0) AS BIGINT) AS rejected_count
+FROM readable r LEFT JOIN per_file p ON p.file_path = r.file_path
+"""

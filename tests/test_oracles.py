@@ -30,7 +30,7 @@ CASES = {
     ],
     "landing": [
         "select_batch_files", "landing_file_status", "landing_typed_rows", "landing_lenient_rows",
-        "landing_coerced_rows", "landing_file_runs",
+        "landing_coerced_rows", "landing_file_runs", "strict_landing_validation",
     ],
 }
 

@@ -244,15 +244,24 @@ class StagingReplay(KeyedReplay):
         return self.batches.join(self.failed_batches(), "_bo", "left_anti")
 
 
-def replay_rejects(stored: DataFrame, ok_batches: DataFrame) -> DataFrame:
+def replay_rejects(stored: DataFrame, ok_batches: DataFrame, null_safe: bool = False) -> DataFrame:
     """Quarantine after appending each successful batch's failing rows in
     landing order, skipping rows whose (claim_id, updated_at) is already
-    stored (plain equality: NULL parts never match, so such rows are always
-    added).  Rows of one batch never skip each other, so among batches
-    sharing a key only the earliest one's rows are added."""
+    stored.  With plain equality NULL parts never match, so such rows are
+    always added; ``null_safe=True`` instead skips a row with a NULL part when
+    an identical row is already stored, which makes re-applying idempotent.
+    Rows of one batch never skip each other, so among batches sharing a key
+    only the earliest one's rows are added."""
     rej = ok_batches.filter(fails_any(INCREMENTAL_RULES)).withColumn("error_reason", first_reason(INCREMENTAL_RULES))
     has_null = F.col(KEY).isNull() | F.col(VERSION).isNull()
     partial = rej.filter(has_null).select(*REJECT_COLUMNS)
+    if null_safe:
+        seen = stored.filter(has_null).select(*[F.col(c).alias(f"_s_{c}") for c in REJECT_COLUMNS])
+        same = None
+        for c in REJECT_COLUMNS:
+            e = F.col(c).eqNullSafe(F.col(f"_s_{c}"))
+            same = e if same is None else same & e
+        partial = partial.join(seen, same, "left_anti")
     complete = rej.filter(~has_null)
     first = complete.groupBy(KEY, VERSION).agg(F.min("_bo").alias("_bo"))
     earliest = complete.join(first, [KEY, VERSION, "_bo"], "left_semi")
@@ -329,19 +338,26 @@ def running_totals(deltas: DataFrame, batches: DataFrame, value_cols: Sequence[s
     )
 
 
-def replay_audit(staging: StagingReplay, mart: MartReplay, audit_counts: DataFrame) -> DataFrame:
+def replay_audit(
+    staging: StagingReplay, mart: MartReplay, audit_counts: DataFrame, batch_list: DataFrame | None = None
+) -> DataFrame:
     """One audited run per landed batch, as applying the batches in landing
     order would record it: status, failing step, batch counts and mart size on
     success, and the five quality-check counts for runs that reach the checks.
 
-    ``audit_counts`` is ``batch_audit_counts`` of the landed rows.  Every check
+    ``audit_counts`` is ``batch_audit_counts`` of the landed rows;
+    ``batch_list`` (``batch_file``, ``landed_at``) adds batches without rows,
+    such as header-only files.  Every check
     count is its value after the full build plus a running sum of per-batch
     changes: new claim ids, stored rows superseded, claims entering the mart.
     """
     from claimtide.operators.quality import dq_missing_from_mart
 
     k, v = KEY, VERSION
-    batches = staging.batches.select("_bo", "batch_file", "landed_at").distinct()
+    batches = staging.batches.select("_bo", "batch_file", "landed_at")
+    if batch_list is not None:
+        batches = batches.unionByName(landing_order(batch_list.select("batch_file", "landed_at")))
+    batches = batches.distinct()
     s_ev = staging.scanned()
     m_ev = mart.scanned()
     s_create = s_ev.filter("_is_creation").select(k, "_bo", "_n")
@@ -427,7 +443,10 @@ def replay_audit(staging: StagingReplay, mart: MartReplay, audit_counts: DataFra
         "landed_at",
         F.when(ok, F.lit("SUCCESS")).otherwise(F.lit("FAILED")).alias("run_status"),
         step.alias("error_step"),
-        *[F.when(ok, F.col(c)).alias(c) for c in ("raw_record_count", "valid_record_count", "rejected_record_count")],
+        *[
+            F.when(ok, F.coalesce(F.col(c), F.lit(0))).cast("long").alias(c)
+            for c in ("raw_record_count", "valid_record_count", "rejected_record_count")
+        ],
         F.when(ok, F.lit(base["mart_rows"]) + F.coalesce(F.col("mart_rows"), F.lit(0))).cast("long").alias(
             "mart_record_count"
         ),

@@ -224,3 +224,94 @@ def apply_first_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
         "rejected_record_count",
         "mart_record_count",
     )
+
+
+# --- many landed batches at once ------------------------------------------------------
+
+
+def apply_landed_batches(
+    store: TableStore,
+    batches: DataFrame,
+    run_prefix: str,
+    clock: Clock = utc_now,
+    batch_list: DataFrame | None = None,
+) -> DataFrame:
+    """Apply many landed batches (claim columns plus ``batch_file`` and
+    ``landed_at``) to ``store`` as if each ran alone, in landing order.
+
+    Staging, quarantine and mart are computed with the set-based replay and
+    each written once; every batch still gets its own audit outcome and, when
+    it reaches the checks, its five check rows.  The quarantine merge matches
+    NULL keys NULL-safely, so re-applying the same batches changes nothing.
+    ``batch_list`` (``batch_file``, ``landed_at``) names batches that may
+    have no rows, such as header-only files.  Returns the per-batch outcomes.
+    """
+    from claimtide.operators.replay import MartReplay, StagingReplay, replay_audit, replay_rejects
+
+    spark = batches.sparkSession
+    stg = store.read("stg_claims", schemas.CLAIM)
+    patients = store.read("stg_patients", schemas.PATIENT)
+    mart = store.read("fct_claims", schemas.MART).select(*M.MART_COLUMNS)
+    staging = StagingReplay(stg, batches)
+    mart_replay = MartReplay(mart, staging, patients)
+    outcomes = replay_audit(staging, mart_replay, R.batch_audit_counts(batches), batch_list).checkpoint()
+
+    store.replace("stg_claims", staging.final_staging())
+    rejected = store.read("rejected_claims", schemas.REJECTED_CLAIM)
+    store.replace("rejected_claims", replay_rejects(rejected, staging.ok_batches(), null_safe=True))
+    store.replace("fct_claims", mart_replay.final_rows(), partition_by=MART_PARTITION, sort_within=MART_CLUSTER)
+
+    now = clock()
+    run_id = F.concat(F.lit(f"{run_prefix}-"), F.col("batch_file"))
+    seq = A.next_seq()
+    started = outcomes.select(
+        run_id.alias("run_id"),
+        "batch_file",
+        F.lit(now).cast("timestamp").alias("start_time"),
+        F.lit(None).cast("timestamp").alias("end_time"),
+        F.lit(A.STARTED).alias("run_status"),
+        *[F.lit(None).cast("long").alias(c) for c in A.AUDIT_COLUMNS[5:9]],
+        F.lit(None).cast("string").alias("error_step"),
+        F.lit(None).cast("string").alias("error_message"),
+        F.lit(seq).cast("long").alias("seq"),
+    )
+    finished = outcomes.select(
+        run_id.alias("run_id"),
+        "batch_file",
+        F.lit(now).cast("timestamp").alias("start_time"),
+        F.lit(now).cast("timestamp").alias("end_time"),
+        "run_status",
+        *A.AUDIT_COLUMNS[5:9],
+        "error_step",
+        F.when(F.col("error_step").isNotNull(), F.concat(F.lit("failed at "), F.col("error_step"))).alias(
+            "error_message"
+        ),
+        F.lit(seq + 1).cast("long").alias("seq"),
+    )
+    required = ["run_id", "batch_file", "start_time", "run_status", "seq"]
+    store.append_control("pipeline_audit", started.unionByName(finished), "start_time", required)
+
+    names = {
+        "duplicate_claim_ids": Q.DUPLICATE_CLAIM_IDS,
+        "invalid_claim_status": Q.INVALID_CLAIM_STATUS,
+        "null_required_fields": Q.NULL_REQUIRED_FIELDS,
+        "negative_claim_amount": Q.NEGATIVE_CLAIM_AMOUNT,
+        "staging_claim_missing_from_mart": Q.STAGING_CLAIM_MISSING_FROM_MART,
+    }
+    stack = "stack(5, " + ", ".join(f"'{v}', {k}" for k, v in names.items()) + ")"
+    checks = (
+        outcomes.filter(F.col("duplicate_claim_ids").isNotNull())
+        .select(run_id.alias("run_id"), F.expr(stack).alias("test_name", "failed_record_count"))
+        .select(
+            "run_id",
+            "test_name",
+            F.when(F.col("failed_record_count") == 0, F.lit("PASS")).otherwise(F.lit("FAIL")).alias("test_status"),
+            "failed_record_count",
+            F.lit(now).cast("timestamp").alias("check_time"),
+            F.create_map(*[F.lit(x) for kv in Q.CHECK_DESCRIPTIONS.items() for x in kv])[F.col("test_name")].alias(
+                "test_description"
+            ),
+        )
+    )
+    store.append_control("data_quality_results", checks, "check_time", list(Q.DQ_COLUMNS[:-1]))
+    return outcomes

@@ -452,3 +452,20 @@ def replay_audit(
         ),
         *[checks[c].cast("long").alias(c) for c in _ALL_CHECKS],
     )
+
+
+def merge_conflicts(replay: KeyedReplay) -> DataFrame:
+    """Per failing batch, the keys whose stored row two or more of the batch's
+    rows were newer than: key, the smallest stored version at that point, and
+    the batch's two newest versions."""
+    ev = replay.scanned().filter("_fail_here")
+    cur = F.greatest(F.col("_base_min"), F.col("_rm_prev"))
+    return ev.select(
+        F.col("_bo.batch_file").alias("batch_file"),
+        F.col("_bo.landed_at").alias("landed_at"),
+        replay.key,
+        cur.alias("stored_version"),
+        F.col("_m1").alias("newest_version"),
+        F.col("_second").alias("second_version"),
+        F.col("_n").cast("long").alias("batch_rows"),
+    )

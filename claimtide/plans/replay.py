@@ -14,7 +14,7 @@ from claimtide.operators import claims as C
 from claimtide.operators.mart import enrich_claims
 from claimtide.operators.patients import stage_patients
 from claimtide.operators.reconcile import batch_audit_counts
-from claimtide.operators.replay import MartReplay, StagingReplay, replay_audit
+from claimtide.operators.replay import MartReplay, StagingReplay, merge_conflicts, replay_audit
 from claimtide.operators.replay import replay_rejects as _replay_rejects
 from claimtide.sources.tables import read_table
 
@@ -82,3 +82,9 @@ def replay_run_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     mart_replay = _mart_replay(spark, tables_dir)
     _, batches = _inputs(spark, tables_dir)
     return replay_audit(mart_replay.staging, mart_replay, batch_audit_counts(batches))
+
+
+def staging_merge_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every landed batch whose staging merge fails when the batches are
+    applied in landing order, the claim ids that make it ambiguous."""
+    return merge_conflicts(staging_replay(spark, tables_dir))

@@ -120,16 +120,16 @@ class TableStore:
     ) -> int:
         """Write ``df`` as the next version of ``name`` and return its number.
 
-        With ``partition_by`` the rows are clustered so each partition value is
-        written by one task, sorted by ``sort_within`` for min/max skipping.
+        With ``partition_by`` the rows are rebalanced by those columns and
+        sorted by ``sort_within`` inside each file for min/max skipping.
         """
         v = self._next_version(name)
         out = df
         if partition_by:
-            # An explicit partition count keeps adaptive execution from folding
-            # every folder into one writing task.
-            tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            out = out.repartition(tasks, *[F.col(c) for c in partition_by])
+            # Rebalance by the partition columns: adaptive execution coalesces
+            # small partition values into few writers and splits a hot value
+            # (say one date holding a third of the rows) over several tasks.
+            out = out.hint("rebalance", *partition_by)
             out = out.sortWithinPartitions(*partition_by, *sort_within)
         writer = out.write.mode("errorifexists")
         if partition_by:

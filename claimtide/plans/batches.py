@@ -48,10 +48,12 @@ def incremental_rule_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def batch_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed batch: rows, and rows valid and rejected under the full-build rules (dates unchecked)."""
     return R.batch_reconciliation(incoming(spark, tables_dir))
 
 
 def batch_audit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed batch: rows, and rows valid and rejected under the incremental rules."""
     return R.batch_audit_counts(incoming(spark, tables_dir))
 
 

@@ -40,18 +40,22 @@ def distinct_raw_statuses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def missing_amount_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows without a claim amount."""
     return profile.missing_amount_rows(_raw(spark, tables_dir))
 
 
 def negative_amount_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows with a claim amount below zero."""
     return profile.negative_amount_rows(_raw(spark, tables_dir))
 
 
 def missing_patient_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows without a member id (blank ids are not missing)."""
     return profile.missing_patient_rows(_raw(spark, tables_dir))
 
 
 def invalid_status_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows whose status is present but not accepted after normalizing."""
     return profile.invalid_status_rows(_raw(spark, tables_dir))
 
 
@@ -91,14 +95,17 @@ def standardized_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def full_rule_valid_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows passing the full-build rules before deduplication, status normalized."""
     return C.full_rule_valid_rows(_raw(spark, tables_dir))
 
 
 def full_rule_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows breaking a full-build rule, values as received, with the first broken rule."""
     return C.full_rule_rejects(_raw(spark, tables_dir))
 
 
 def all_rule_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw row, normalized, with all strict rules it breaks joined by "|" (NULL when clean)."""
     return C.tag_all_reasons(_raw(spark, tables_dir))
 
 
@@ -225,6 +232,7 @@ def strict_rejected_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def strict_validation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Input, accepted and rejected rows of the strict validator; accepted + rejected = input."""
     return C.strict_counts(_raw(spark, tables_dir))
 
 

@@ -21,22 +21,27 @@ def _stg(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dq_duplicate_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check on full-build staging: claim ids stored on more than one row."""
     return Q.dq_duplicate_ids(_stg(spark, tables_dir))
 
 
 def dq_invalid_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check on full-build staging: rows whose status is NULL or not exactly accepted."""
     return Q.dq_invalid_status(_stg(spark, tables_dir))
 
 
 def dq_null_required(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check on full-build staging: rows with a NULL in a required column."""
     return Q.dq_null_required(_stg(spark, tables_dir))
 
 
 def dq_negative_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check on full-build staging: rows with a negative amount."""
     return Q.dq_negative_amount(_stg(spark, tables_dir))
 
 
 def dq_missing_from_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check on full-build staging: rows whose claim id is absent from the mart."""
     stg, patients = staged_inputs(spark, tables_dir)
     return Q.dq_missing_from_mart(stg, M.enrich_claims(stg, patients))
 
@@ -61,14 +66,17 @@ def _history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dq_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run in the check history: failed checks stored, and whether the run passes."""
     return Q.dq_gate(_history(spark, tables_dir))
 
 
 def latest_dq_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newest stored result of every check of every run; retried checks supersede earlier ones."""
     return Q.latest_dq_results(_history(spark, tables_dir))
 
 
 def dq_daily_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day and check: checks stored, checks failed and records failed."""
     return Q.dq_daily_failures(_history(spark, tables_dir))
 
 

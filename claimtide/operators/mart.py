@@ -3,7 +3,8 @@
 The join is an inner equi-join on the exact member id.  The roster is not
 broadcast by hint because it grows with the data; adaptive execution turns
 the join into a broadcast at run time when the staged roster is measured to
-be small, and splits the hot member's partition (skew join) otherwise.
+be small.  Members holding a large share of the claims are split explicitly
+(``claimtide.operators.joins.salted_join``), whatever the session settings.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from claimtide.functions.text import strip_ws
 from claimtide.operators.claims import CLAIM_COLUMNS
+from claimtide.operators.joins import HOT_KEY_ROWS, salted_join
 
 MART_COLUMNS: tuple[str, ...] = (
     "claim_id",
@@ -26,19 +28,20 @@ MART_COLUMNS: tuple[str, ...] = (
 )
 
 
-def enrich_claims(staged_claims: DataFrame, staged_patients: DataFrame) -> DataFrame:
+def enrich_claims(staged_claims: DataFrame, staged_patients: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """One row per (claim, staged member row) with exactly equal member id."""
-    return staged_claims.join(staged_patients, "patient_id", "inner").select(*MART_COLUMNS)
+    patients = staged_patients.select("patient_id", "patient_name", "state")
+    return salted_join(staged_claims, patients, "patient_id", "inner", hot_rows=hot_rows).select(*MART_COLUMNS)
 
 
-def orphan_claims(staged_claims: DataFrame, staged_patients: DataFrame) -> DataFrame:
+def orphan_claims(staged_claims: DataFrame, staged_patients: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Staged claims whose member id matches no staged member exactly.
 
     ``padded_match`` tells whether stripping the claim's member id would have
     found the member, i.e. the claim is lost only to padding.
     """
     ids = staged_patients.select("patient_id").distinct()
-    orphans = staged_claims.join(ids, "patient_id", "left_anti")
+    orphans = salted_join(staged_claims, ids, "patient_id", "left_anti", hot_rows=hot_rows)
     stripped = orphans.withColumn("_stripped", strip_ws("patient_id"))
     matched = stripped.join(
         ids.withColumnRenamed("patient_id", "_stripped").withColumn("_hit", F.lit(True)), "_stripped", "left"

@@ -37,6 +37,7 @@ from pyspark.sql import functions as F
 
 from claimtide.functions.rules import INCREMENTAL_RULES, fails_any, first_reason
 from claimtide.operators.claims import CLAIM_COLUMNS, REJECT_COLUMNS, incremental_rule_valid_rows
+from claimtide.operators.joins import salted_join
 from claimtide.operators.mart import MART_COLUMNS
 from claimtide.operators.merge import top_two
 from claimtide.sources.tables import work_root
@@ -276,9 +277,8 @@ def mart_source(staging: StagingReplay, patients: DataFrame) -> DataFrame:
     staged roster on the exact member id; with ``_bo``."""
     touches = staging.ok_batches().filter(F.col(KEY).isNotNull()).select(KEY, "_bo")
     rows = staging.rows_after(touches)
-    return rows.join(patients.select("patient_id", "patient_name", "state"), "patient_id", "inner").select(
-        "_bo", *MART_COLUMNS
-    )
+    members = patients.select("patient_id", "patient_name", "state")
+    return salted_join(rows, members, "patient_id", "inner").select("_bo", *MART_COLUMNS)
 
 
 class MartReplay(KeyedReplay):

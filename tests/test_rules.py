@@ -12,6 +12,7 @@ from claimtide.operators import merge as MG
 from claimtide.operators import patients as P
 from claimtide.operators.bags import bag_subtract
 from claimtide.operators.dedup import latest_claim_versions, older_claim_versions
+from tests.compare import assert_same_bag, rows_of_spark
 
 T0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -143,3 +144,18 @@ def test_reject_with_null_key_is_added_again_unless_null_safe(spark):
     assert twice.count() == 3
     safe = MG.append_unless_stored(once, new, ["claim_id", "updated_at"], null_safe=True)
     assert safe.count() == 2
+
+
+def test_salted_join_equals_plain_join(spark):
+    from claimtide.operators.joins import salted_join
+
+    # Member P0 is hot: most claims carry it; some claims have no member.
+    claims_rows = [(f"C{i}", "P0" if i % 4 else f"P{i % 7}", i) for i in range(400)] + [("CX", None, 1)]
+    big = spark.createDataFrame(claims_rows, "claim_id string, patient_id string, amount int")
+    small = spark.createDataFrame(
+        [("P0", "Ann"), ("P0", "Ann B"), ("P1", "Bo"), ("P3", "Cy"), ("P8", "Di")], "patient_id string, name string"
+    )
+    for how in ("inner", "left", "left_semi", "left_anti"):
+        plain = rows_of_spark(big.join(small, "patient_id", how))
+        salted = rows_of_spark(salted_join(big, small, "patient_id", how, hot_rows=50, salts=8))
+        assert_same_bag(salted, plain)

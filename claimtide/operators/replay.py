@@ -40,7 +40,7 @@ from claimtide.operators.claims import CLAIM_COLUMNS, REJECT_COLUMNS, incrementa
 from claimtide.operators.joins import salted_join
 from claimtide.operators.mart import MART_COLUMNS
 from claimtide.operators.merge import top_two
-from claimtide.sources.tables import work_root
+from claimtide.sources.tables import materialize
 
 KEY = "claim_id"
 VERSION = "updated_at"
@@ -67,7 +67,6 @@ class KeyedReplay:
         version: str = VERSION,
         max_rounds: int | None = None,
     ):
-        work_root(stored.sparkSession)  # makes sure checkpoints have a shared folder
         self.columns = list(columns)
         self.key, self.version = key, version
         self.payload = [c for c in self.columns if c not in (key, version)]
@@ -99,7 +98,7 @@ class KeyedReplay:
         )
         events = batch_events.unionByName(base_events).withColumn("_ord", F.struct("_is_batch", "_bo"))
         # Reused by every round of the fixpoint: cut the lineage once.
-        self.events = events.checkpoint()
+        self.events = materialize(events, "replay-events")
         self._failed: DataFrame | None = None
         self._scanned: DataFrame | None = None
         self.rounds = 0
@@ -145,11 +144,9 @@ class KeyedReplay:
         spark = self.events.sparkSession
         assumed = spark.createDataFrame([], self.events.select("_bo").schema)
         while True:
-            flagged = self._scan(assumed).filter("_fail_here").select("_bo").distinct().checkpoint()
-            differ = (
-                flagged.join(assumed, "_bo", "left_anti").limit(1).count()
-                + assumed.join(flagged, "_bo", "left_anti").limit(1).count()
-            )
+            flagged = materialize(self._scan(assumed).filter("_fail_here").select("_bo").distinct(), "replay-failed")
+            both = flagged.withColumn("_new", F.lit(True)).join(assumed.withColumn("_old", F.lit(True)), "_bo", "full")
+            differ = both.filter(F.col("_new").isNull() | F.col("_old").isNull()).limit(1).count()
             assumed = flagged
             self.rounds += 1
             if not differ:
@@ -162,7 +159,7 @@ class KeyedReplay:
     def scanned(self) -> DataFrame:
         """Events annotated with the settled failures (checkpointed once)."""
         if self._scanned is None:
-            self._scanned = self._scan(self.failed_batches()).checkpoint()
+            self._scanned = materialize(self._scan(self.failed_batches()), "replay-scan")
         return self._scanned
 
     # -- results ----------------------------------------------------------------
@@ -276,7 +273,8 @@ def mart_source(staging: StagingReplay, patients: DataFrame) -> DataFrame:
     the batch for every claim id the batch names (valid or not), joined to the
     staged roster on the exact member id; with ``_bo``."""
     touches = staging.ok_batches().filter(F.col(KEY).isNotNull()).select(KEY, "_bo")
-    rows = staging.rows_after(touches)
+    # Read three times below (hot members, events, inserted rows): cut once.
+    rows = materialize(staging.rows_after(touches), "replay-mart-source")
     members = patients.select("patient_id", "patient_name", "state")
     return salted_join(rows, members, "patient_id", "inner").select("_bo", *MART_COLUMNS)
 

@@ -37,7 +37,7 @@ from claimtide.operators import quality as Q
 from claimtide.operators import reconcile as R
 from claimtide.plans.batches import first_batch, incoming
 from claimtide.plans.mart import MART_CLUSTER, MART_PARTITION
-from claimtide.sources.tables import TableStore, new_run_dir, read_table
+from claimtide.sources.tables import TableStore, materialize, new_run_dir, read_table
 
 Clock = Callable[[], dt.datetime]
 
@@ -254,7 +254,9 @@ def apply_landed_batches(
     mart = store.read("fct_claims", schemas.MART).select(*M.MART_COLUMNS)
     staging = StagingReplay(stg, batches)
     mart_replay = MartReplay(mart, staging, patients)
-    outcomes = replay_audit(staging, mart_replay, R.batch_audit_counts(batches), batch_list).checkpoint()
+    outcomes = materialize(
+        replay_audit(staging, mart_replay, R.batch_audit_counts(batches), batch_list), "batch-outcomes"
+    )
 
     store.replace("stg_claims", staging.final_staging())
     rejected = store.read("rejected_claims", schemas.REJECTED_CLAIM)

@@ -44,6 +44,19 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return os.path.join(work_root(spark), f"{label}-{uuid.uuid4().hex}")
 
 
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Compute ``df`` once, write it as Parquet in a fresh folder of the
+    shared work area and return a frame reading it back.
+
+    This cuts the lineage like ``checkpoint()`` but computes the input once
+    (an eager checkpoint runs it a second time to write it) and stores it
+    columnar.  Survives lost executors: the data is on shared storage.
+    """
+    path = new_run_dir(df.sparkSession, label)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)

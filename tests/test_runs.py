@@ -130,3 +130,32 @@ def test_export_round_trip(spark, sf001):
         "error_reason",
     )
     assert_same_bag(rows_of_spark(got), rows_of_spark(want))
+
+
+def test_mart_merge_failure_keeps_staging_changes(spark, scratch_dir):
+    # A member with two roster rows makes one claim two mart source rows.
+    store = TableStore(spark, os.path.join(scratch_dir, "tables"))
+    runs.refresh_tables(
+        store,
+        spark.createDataFrame([("C1", "P1", 100, "PAID", D1, t(1))], schemas.CLAIM),
+        spark.createDataFrame([("P1", "Ann Lee", "TX"), ("P1", "Ann Lee", "OK")], schemas.PATIENT),
+    )
+    batch = spark.createDataFrame([("C1", "P1", 150, "PAID", D1, t(2))], schemas.CLAIM)
+    with pytest.raises(runs.BatchRunError) as err:
+        runs.apply_batch(store, batch, "claims_batch_2.csv", run_id="r2")
+    assert err.value.step == "MART_MERGE"
+    assert [r["claim_amount"] for r in store.read("stg_claims").collect()] == [150]
+    assert sorted(r["claim_amount"] for r in store.read("fct_claims").collect()) == [100, 100]
+
+
+def test_rerun_after_failed_checks_changes_nothing(spark, scratch_dir):
+    store = _store(spark, scratch_dir)
+    batch = spark.createDataFrame([("C9", "P9", 1, "PAID", D1, t(2)), ("C1", "P1", 130, "PAID", D1, t(3))], schemas.CLAIM)
+    for attempt in ("a", "b"):
+        with pytest.raises(runs.BatchRunError):
+            runs.apply_batch(store, batch, "claims_batch_3.csv", run_id=f"r3{attempt}")
+        if attempt == "a":
+            first = {n: rows_of_spark(store.read(n)) for n in ("stg_claims", "rejected_claims", "fct_claims")}
+    for name, rows in first.items():
+        assert_same_bag(rows_of_spark(store.read(name)), rows)
+    assert {r["run_id"]: r["error_step"] for r in _current(store).values()}["r3b"] == "DATA_QUALITY_CHECKS"

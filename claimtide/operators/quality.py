@@ -119,7 +119,7 @@ def dq_check_rows(suite: DataFrame, run_id: str, check_time: dt.datetime | str)
 
 
 def dq_gate(history: DataFrame) -> DataFrame:
-    """Per run: stored FAIL rows (repeats and retries included) and the verdict."""
+    """Per run: stored FAIL rows (repeats and retries included) and whether it passes."""
     return (
         history.groupBy("run_id")
         .agg(F.count_if(F.col("test_status") == "FAIL").cast("long").alias("failed_checks"))

@@ -72,7 +72,12 @@ def upsert_newer(
         best.select(F.col(key).alias("_k"), "_top", "_second"), F.col(key) == F.col("_k"), "left"
     )
     if check:
-        conflicts = joined.filter(F.col("_second") > F.col(version)).limit(1).count()
+        # Only stored keys the source touches matter, and only two columns are
+        # read: a small batch is broadcast against a pruned scan of the table.
+        probe = target.select(key, version).join(
+            best.select(F.col(key).alias("_k"), "_second"), F.col(key) == F.col("_k"), "inner"
+        )
+        conflicts = probe.filter(F.col("_second") > F.col(version)).limit(1).count()
         if conflicts:
             raise MergeConflictError(f"two or more source rows are newer than one stored row of {key}")
     newer = F.col("_top").isNotNull() & (F.col(f"_top.{version}") > F.col(version))

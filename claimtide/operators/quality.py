@@ -76,7 +76,7 @@ def dq_negative_amount(stg: DataFrame) -> DataFrame:
 
 def dq_missing_from_mart(stg: DataFrame, mart: DataFrame) -> DataFrame:
     """Staging rows whose claim id is absent from the mart (NULL ids count)."""
-    missing = stg.select("claim_id").join(mart.select("claim_id").distinct(), "claim_id", "left_anti")
+    missing = stg.select("claim_id").join(mart.select("claim_id"), "claim_id", "left_anti")
     return missing.agg(_count())
 
 

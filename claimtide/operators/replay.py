@@ -36,10 +36,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimtide.functions.rules import INCREMENTAL_RULES, fails_any, first_reason
+from claimtide.functions.text import ACCEPTED_STATUSES
+from claimtide.operators import audit as A
 from claimtide.operators.claims import CLAIM_COLUMNS, REJECT_COLUMNS, incremental_rule_valid_rows
 from claimtide.operators.joins import salted_join
 from claimtide.operators.mart import MART_COLUMNS
 from claimtide.operators.merge import top_two
+from claimtide.operators.quality import dq_missing_from_mart
 from claimtide.sources.tables import materialize
 
 KEY = "claim_id"
@@ -345,12 +348,10 @@ def replay_audit(
 
     ``audit_counts`` is ``batch_audit_counts`` of the landed rows;
     ``batch_list`` (``batch_file``, ``landed_at``) adds batches without rows,
-    such as header-only files.  Every check
-    count is its value after the full build plus a running sum of per-batch
-    changes: new claim ids, stored rows superseded, claims entering the mart.
+    such as header-only files.  Every check count is its value after the full
+    build plus a running sum of per-batch changes: new claim ids, stored rows
+    superseded, claims entering the mart.
     """
-    from claimtide.operators.quality import dq_missing_from_mart
-
     k, v = KEY, VERSION
     batches = staging.batches.select("_bo", "batch_file", "landed_at")
     if batch_list is not None:
@@ -364,7 +365,7 @@ def replay_audit(
     # Stored rows breaking a row-level check stop counting once superseded.
     stored = staging.stored
     flags = {
-        "invalid_claim_status": ~F.coalesce(F.col("claim_status").isin("PAID", "PENDING", "DENIED"), F.lit(False)),
+        "invalid_claim_status": ~F.coalesce(F.col("claim_status").isin(*ACCEPTED_STATUSES), F.lit(False)),
         "null_required_fields": F.col("claim_id").isNull()
         | F.col("patient_id").isNull()
         | F.col("claim_amount").isNull()
@@ -431,15 +432,15 @@ def replay_audit(
     for e in checks.values():
         any_fail = (e > 0) if any_fail is None else any_fail | (e > 0)
     step = (
-        F.when(F.coalesce(F.col("_fs"), F.lit(False)), F.lit("VALID_CLAIMS_MERGE"))
-        .when(F.coalesce(F.col("_fm"), F.lit(False)), F.lit("MART_MERGE"))
-        .when(any_fail, F.lit("DATA_QUALITY_CHECKS"))
+        F.when(F.coalesce(F.col("_fs"), F.lit(False)), F.lit(A.VALID_CLAIMS_MERGE))
+        .when(F.coalesce(F.col("_fm"), F.lit(False)), F.lit(A.MART_MERGE))
+        .when(any_fail, F.lit(A.DATA_QUALITY_CHECKS))
     )
     ok = step.isNull()
     return runs.select(
         "batch_file",
         "landed_at",
-        F.when(ok, F.lit("SUCCESS")).otherwise(F.lit("FAILED")).alias("run_status"),
+        F.when(ok, F.lit(A.SUCCESS)).otherwise(F.lit(A.FAILED)).alias("run_status"),
         step.alias("error_step"),
         *[
             F.when(ok, F.coalesce(F.col(c), F.lit(0))).cast("long").alias(c)

@@ -21,6 +21,7 @@ in the audit with its step, and the error is raised again.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import uuid
 from collections.abc import Callable
 
@@ -41,6 +42,11 @@ from claimtide.sources.tables import TableStore, materialize, new_run_dir, read_
 
 Clock = Callable[[], dt.datetime]
 
+log = logging.getLogger(__name__)
+
+# Audit columns that must never be NULL when a row is appended.
+AUDIT_REQUIRED = ["run_id", "batch_file", "start_time", "run_status", "seq"]
+
 
 def utc_now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
@@ -110,7 +116,7 @@ def apply_batch(
             "pipeline_audit",
             A.audit_row(spark, run_id, batch_file, started, A.STARTED),
             "start_time",
-            ["run_id", "batch_file", "start_time", "run_status", "seq"],
+            AUDIT_REQUIRED,
         )
         step = A.RAW_TABLE_LOAD
         store.replace("claims_incoming", batch.select(*C.CLAIM_COLUMNS))
@@ -145,7 +151,7 @@ def apply_batch(
 
         step = A.DATA_QUALITY_CHECKS
         stg_now = store.read("stg_claims", schemas.CLAIM)
-        mart_now = store.read("fct_claims", schemas.MART).persist()
+        mart_now = store.read("fct_claims", schemas.MART)
         results = Q.dq_check_rows(Q.dq_suite(stg_now, mart_now), run_id, clock())
         store.append_control("data_quality_results", results, "check_time", list(Q.DQ_COLUMNS[:-1]))
         stored = store.read_control("data_quality_results", schemas.DQ_RESULT)
@@ -166,22 +172,17 @@ def apply_batch(
             "pipeline_audit",
             A.audit_row(spark, run_id, batch_file, started, A.SUCCESS, clock(), result),
             "start_time",
-            ["run_id", "batch_file", "start_time", "run_status", "seq"],
+            AUDIT_REQUIRED,
         )
-        mart_now.unpersist()
         return {"run_id": run_id, "batch_file": batch_file, "run_status": A.SUCCESS, **result}
     except Exception as exc:
+        failed = A.audit_row(spark, run_id, batch_file, started, A.FAILED, clock(), error_step=step, error_message=str(exc))
         try:
-            store.append_control(
-                "pipeline_audit",
-                A.audit_row(
-                    spark, run_id, batch_file, started, A.FAILED, clock(), error_step=step, error_message=str(exc)
-                ),
-                "start_time",
-                ["run_id", "batch_file", "start_time", "run_status", "seq"],
-            )
-        finally:
-            raise BatchRunError(step, exc) from exc
+            store.append_control("pipeline_audit", failed, "start_time", AUDIT_REQUIRED)
+        except Exception as audit_exc:
+            # The first error is the one to report; the audit write is only logged.
+            log.error("could not record the failure of run %s at %s: %s", run_id, step, audit_exc)
+        raise BatchRunError(step, exc) from exc
 
 
 def audit_log(store: TableStore) -> DataFrame:
@@ -290,8 +291,7 @@ def apply_landed_batches(
         ),
         F.lit(seq + 1).cast("long").alias("seq"),
     )
-    required = ["run_id", "batch_file", "start_time", "run_status", "seq"]
-    store.append_control("pipeline_audit", started.unionByName(finished), "start_time", required)
+    store.append_control("pipeline_audit", started.unionByName(finished), "start_time", AUDIT_REQUIRED)
 
     names = {
         "duplicate_claim_ids": Q.DUPLICATE_CLAIM_IDS,

@@ -35,6 +35,6 @@ JOBS: dict[str, Job] = {
         landing.landing_typed_rows, landing.landing_lenient_rows, landing.landing_coerced_rows,
         landing.landing_file_runs, landing.strict_landing_validation, replay.replay_staging, replay.replay_rejects,
         replay.rebuild_replay_differences, replay.replay_mart, replay.replay_run_audit,
-        replay.staging_merge_conflicts, runs.full_refresh, runs.apply_first_batch, export.export_validation_csv,
+        replay.staging_merge_conflicts, replay.mart_merge_conflicts, replay.mart_replay_differences, runs.full_refresh, runs.apply_first_batch, export.export_validation_csv,
     )
 }

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimtide.operators import claims as C
+from claimtide.operators.bags import bag_subtract
 from claimtide.operators.mart import enrich_claims
 from claimtide.operators.patients import stage_patients
 from claimtide.operators.reconcile import batch_audit_counts
@@ -88,3 +89,24 @@ def staging_merge_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every landed batch whose staging merge fails when the batches are
     applied in landing order, the claim ids that make it ambiguous."""
     return merge_conflicts(staging_replay(spark, tables_dir))
+
+
+def mart_merge_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every landed batch whose mart merge fails when the batches are
+    applied in landing order, the claim ids with two or more newer mart
+    source rows (usually a member held with two roster rows)."""
+    return merge_conflicts(_mart_replay(spark, tables_dir))
+
+
+def mart_replay_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claims whose rows in the replayed mart differ from a mart rebuilt from
+    the replayed staging and the staged roster: how stale the incrementally
+    maintained mart is.  Per claim id, the rows only in one of the two."""
+    mart_replay = _mart_replay(spark, tables_dir)
+    patients = stage_patients(read_table(spark, tables_dir, "raw_patients"))
+    replayed = mart_replay.final_rows()
+    rebuilt = enrich_claims(mart_replay.staging.final_staging(), patients)
+    cols = replayed.columns
+    only_replayed = bag_subtract(replayed, rebuilt.select(*cols)).withColumn("side", F.lit("replayed_only"))
+    only_rebuilt = bag_subtract(rebuilt.select(*cols), replayed).withColumn("side", F.lit("rebuilt_only"))
+    return only_replayed.unionByName(only_rebuilt).select("side", *cols)

@@ -101,6 +101,7 @@ def test_bag_subtract_splits_large_counts(spark):
 
 
 def test_roster_states(spark):
+    # Members made up for the test.
     raw = spark.createDataFrame(
         [("P1", "Ann", " tx "), ("P2", "Bo", "ZZ"), ("P3", "Cy", "T1"), ("P4", "Di", " "), ("P5", "Ed", "ÑY"),
          ("P6", " ", "TX"), (None, "Fay", "TX")],

@@ -133,7 +133,7 @@ def test_export_round_trip(spark, sf001):
 
 
 def test_mart_merge_failure_keeps_staging_changes(spark, scratch_dir):
-    # A member with two roster rows makes one claim two mart source rows.
+    # A made-up member with two roster rows makes one claim two mart source rows.
     store = TableStore(spark, os.path.join(scratch_dir, "tables"))
     runs.refresh_tables(
         store,
@@ -150,6 +150,7 @@ def test_mart_merge_failure_keeps_staging_changes(spark, scratch_dir):
 
 def test_rerun_after_failed_checks_changes_nothing(spark, scratch_dir):
     store = _store(spark, scratch_dir)
+    # Made-up batch: a claim for a member missing from the roster fails a check.
     batch = spark.createDataFrame([("C9", "P9", 1, "PAID", D1, t(2)), ("C1", "P1", 130, "PAID", D1, t(3))], schemas.CLAIM)
     for attempt in ("a", "b"):
         with pytest.raises(runs.BatchRunError):

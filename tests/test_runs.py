@@ -160,3 +160,42 @@ def test_rerun_after_failed_checks_changes_nothing(spark, scratch_dir):
     for name, rows in first.items():
         assert_same_bag(rows_of_spark(store.read(name)), rows)
     assert {r["run_id"]: r["error_step"] for r in _current(store).values()}["r3b"] == "DATA_QUALITY_CHECKS"
+
+
+@pytest.mark.parametrize(
+    "step,method,table,nth",
+    [
+        ("AUDIT_START", "append_control", "pipeline_audit", 1),
+        ("RAW_TABLE_LOAD", "replace", "claims_incoming", 1),
+        ("VALID_CLAIMS_MERGE", "replace", "stg_claims", 1),
+        ("REJECTED_CLAIMS_MERGE", "replace", "rejected_claims", 1),
+        ("MART_MERGE", "replace", "fct_claims", 1),
+        ("DATA_QUALITY_CHECKS", "append_control", "data_quality_results", 1),
+        ("AUDIT_SUCCESS", "append_control", "pipeline_audit", 2),
+    ],
+)
+def test_injected_failure_is_recorded_and_rerun_succeeds(spark, scratch_dir, monkeypatch, step, method, table, nth):
+    store = _store(spark, scratch_dir)
+    batch = spark.createDataFrame([("C1", "P1", 120, "PAID", D1, t(2)), ("C3", "P3", 10, "DENIED", D1, t(2))], schemas.CLAIM)
+    original = getattr(TableStore, method)
+    calls = {"n": 0}
+
+    def failing(self, name, *args, **kwargs):
+        if name == table:
+            calls["n"] += 1
+            if calls["n"] == nth:
+                raise OSError(f"storage unavailable for {name}")  # fault injected by the test
+        return original(self, name, *args, **kwargs)
+
+    monkeypatch.setattr(TableStore, method, failing)
+    with pytest.raises(runs.BatchRunError) as err:
+        runs.apply_batch(store, batch, "claims_batch_2.csv", run_id="r-fail")
+    monkeypatch.setattr(TableStore, method, original)
+    assert err.value.step == step
+    run = _current(store)["r-fail"]
+    assert (run["run_status"], run["error_step"]) == ("FAILED", step)
+    assert "storage unavailable" in run["error_message"]
+
+    out = runs.apply_batch(store, batch, "claims_batch_2.csv", run_id="r-retry")
+    assert out["run_status"] == "SUCCESS"
+    assert {r["claim_id"]: r["claim_amount"] for r in store.read("stg_claims").collect()} == {"C1": 120, "C2": 50, "C3": 10}

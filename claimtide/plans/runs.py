@@ -265,7 +265,12 @@ def apply_landed_batches(
     store.replace("fct_claims", mart_replay.final_rows(), partition_by=MART_PARTITION, sort_within=MART_CLUSTER)
 
     now = clock()
+    # Batches may be named by file path; the audit records the base name.
     run_id = F.concat(F.lit(f"{run_prefix}-"), F.col("batch_file"))
+    outcomes = outcomes.withColumn("_run_id", run_id).withColumn(
+        "batch_file", F.substring_index(F.col("batch_file"), "/", -1)
+    )
+    run_id = F.col("_run_id")
     seq = A.next_seq()
     started = outcomes.select(
         run_id.alias("run_id"),
@@ -316,4 +321,4 @@ def apply_landed_batches(
         )
     )
     store.append_control("data_quality_results", checks, "check_time", list(Q.DQ_COLUMNS[:-1]))
-    return outcomes
+    return outcomes.drop("_run_id")

@@ -36,9 +36,17 @@ from claimtide.operators import merge as MG
 from claimtide.operators import patients as P
 from claimtide.operators import quality as Q
 from claimtide.operators import reconcile as R
+from claimtide.operators.replay import MartReplay, StagingReplay, replay_audit, replay_rejects
 from claimtide.plans.batches import first_batch, incoming
 from claimtide.plans.mart import MART_CLUSTER, MART_PARTITION
-from claimtide.sources.tables import TableStore, materialize, new_run_dir, read_table
+from claimtide.sources.tables import (
+    TableStore,
+    materialize,
+    materialized_count,
+    new_run_dir,
+    read_table,
+    release_materialized,
+)
 
 Clock = Callable[[], dt.datetime]
 
@@ -236,7 +244,7 @@ def apply_landed_batches(
     run_prefix: str,
     clock: Clock = utc_now,
     batch_list: DataFrame | None = None,
-) -> DataFrame:
+) -> list[dict]:
     """Apply many landed batches (claim columns plus ``batch_file`` and
     ``landed_at``) to ``store`` as if each ran alone, in landing order.
 
@@ -245,11 +253,19 @@ def apply_landed_batches(
     it reaches the checks, its five check rows.  The quarantine merge matches
     NULL keys NULL-safely, so re-applying the same batches changes nothing.
     ``batch_list`` (``batch_file``, ``landed_at``) names batches that may
-    have no rows, such as header-only files.  Returns the per-batch outcomes.
+    have no rows, such as header-only files.  Returns the per-batch outcomes,
+    one small dict per batch.  Intermediate folders are removed at the end.
     """
-    from claimtide.operators.replay import MartReplay, StagingReplay, replay_audit, replay_rejects
+    mark = materialized_count()
+    try:
+        return _apply_landed_batches(store, batches, run_prefix, clock, batch_list)
+    finally:
+        release_materialized(batches.sparkSession, mark)
+
 
-    spark = batches.sparkSession
+def _apply_landed_batches(
+    store: TableStore, batches: DataFrame, run_prefix: str, clock: Clock, batch_list: DataFrame | None
+) -> list[dict]:
     stg = store.read("stg_claims", schemas.CLAIM)
     patients = store.read("stg_patients", schemas.PATIENT)
     mart = store.read("fct_claims", schemas.MART).select(*M.MART_COLUMNS)
@@ -321,4 +337,4 @@ def apply_landed_batches(
         )
     )
     store.append_control("data_quality_results", checks, "check_time", list(Q.DQ_COLUMNS[:-1]))
-    return outcomes.drop("_run_id")
+    return [r.asDict() for r in outcomes.drop("_run_id").collect()]

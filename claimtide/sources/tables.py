@@ -54,9 +54,28 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     """
     path = new_run_dir(df.sparkSession, label)
     df.write.mode("errorifexists").parquet(path)
+    _MATERIALIZED.append(path)
     return df.sparkSession.read.parquet(path)
 
 
+# Folders written by ``materialize`` in this process, oldest first.
+_MATERIALIZED: list[str] = []
+
+
+def release_materialized(spark: SparkSession, since: int = 0) -> None:
+    """Delete the folders ``materialize`` wrote in this process (from position
+    ``since`` of its list on).  Only call it once nothing reads them any more."""
+    while len(_MATERIALIZED) > since:
+        path = _MATERIALIZED.pop()
+        fs, jpath = _hadoop_fs(spark, path)
+        fs.delete(jpath, True)
+
+
+def materialized_count() -> int:
+    """Position to pass to ``release_materialized`` later."""
+    return len(_MATERIALIZED)
+
+
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -257,12 +257,13 @@ def replay_rejects(stored: DataFrame, ok_batches: DataFrame, null_safe: bool = F
     has_null = F.col(KEY).isNull() | F.col(VERSION).isNull()
     partial = rej.filter(has_null).select(*REJECT_COLUMNS)
     if null_safe:
-        seen = stored.filter(has_null).select(*[F.col(c).alias(f"_s_{c}") for c in REJECT_COLUMNS])
-        same = None
-        for c in REJECT_COLUMNS:
-            e = F.col(c).eqNullSafe(F.col(f"_s_{c}"))
-            same = e if same is None else same & e
-        partial = partial.join(seen, same, "left_anti")
+        # A row with a NULL part is skipped when an identical row is stored -
+        # by the table before the batches or by an earlier batch - so only
+        # the earliest batch's copies of such a row are added.
+        with_bo = rej.filter(has_null).select("_bo", *REJECT_COLUMNS)
+        first_copy = with_bo.groupBy(*REJECT_COLUMNS).agg(F.min("_bo").alias("_first"))
+        partial = _null_safe_join(with_bo, first_copy, REJECT_COLUMNS, "left_semi", also=("_bo", "_first"))
+        partial = _null_safe_join(partial.select(*REJECT_COLUMNS), stored.filter(has_null), REJECT_COLUMNS, "left_anti")
     complete = rej.filter(~has_null)
     first = complete.groupBy(KEY, VERSION).agg(F.min("_bo").alias("_bo"))
     earliest = complete.join(first, [KEY, VERSION, "_bo"], "left_semi")
@@ -271,6 +272,21 @@ def replay_rejects(stored: DataFrame, ok_batches: DataFrame, null_safe: bool = F
     return stored.select(*REJECT_COLUMNS).unionByName(added).unionByName(partial)
 
 
+def _null_safe_join(
+    left: DataFrame, right: DataFrame, cols: Sequence[str], how: str, also: tuple[str, str] | None = None
+) -> DataFrame:
+    """Join on NULL-safe equality of ``cols``; ``also`` = (left column, right
+    column) adds one plain equality."""
+    r = right.select(*[F.col(c).alias(f"_r_{c}") for c in right.columns])
+    cond = None
+    for c in cols:
+        e = F.col(c).eqNullSafe(F.col(f"_r_{c}"))
+        cond = e if cond is None else cond & e
+    if also is not None:
+        cond = cond & (F.col(also[0]) == F.col(f"_r_{also[1]}"))
+    return left.join(r, cond, how)
+
+
 def mart_source(staging: StagingReplay, patients: DataFrame) -> DataFrame:
     """Per successful batch, the mart merge's source: staging rows right after
     the batch for every claim id the batch names (valid or not), joined to the

@@ -10,8 +10,10 @@ def norm(s):
     return None if s is None else s.strip(WS).upper()
 def isnull(v):
     return v is None or (isinstance(v, float) and np.isnan(v)) or v is pd.NaT
-def replay(stg_rows, rej_rows, batches):
-    """stg_rows: list of dicts; batches: list of (batch_file, list of row dicts) in order."""
+def replay(stg_rows, rej_rows, batches, null_safe=False):
+    """stg_rows: list of dicts; batches: list of (batch_file, list of row dicts) in order.
+    With ``null_safe`` a reject with a NULL key part is skipped when an
+    identical row is already stored."""
     S = [dict(r) for r in stg_rows]
     R = [dict(r) for r in rej_rows]
     failed = []
@@ -46,8 +48,13 @@ def replay(stg_rows, rej_rows, batches):
         newS += [dict(v) for v in valid if v['claim_id'] not in stored_ids]
         S = newS
         keys = {(q['claim_id'], q['updated_at']) for q in R if not isnull(q['claim_id']) and not isnull(q['updated_at'])}
+        cols = ('claim_id', 'patient_id', 'claim_amount', 'claim_status', 'claim_date', 'updated_at', 'error_reason')
+        whole = {tuple(q.get(c) for c in cols) for q in R}
         for x in rejects:
-            if isnull(x['claim_id']) or isnull(x['updated_at']) or (x['claim_id'], x['updated_at']) not in keys:
+            if isnull(x['claim_id']) or isnull(x['updated_at']):
+                if not (null_safe and tuple(x.get(c) for c in cols) in whole):
+                    R.append(x)
+            elif (x['claim_id'], x['updated_at']) not in keys:
                 R.append(x)
     return S, R, failed
 

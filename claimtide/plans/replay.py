@@ -17,7 +17,7 @@ from claimtide.operators.patients import stage_patients
 from claimtide.operators.reconcile import batch_audit_counts
 from claimtide.operators.replay import MartReplay, StagingReplay, merge_conflicts, replay_audit
 from claimtide.operators.replay import replay_rejects as _replay_rejects
-from claimtide.sources.tables import read_table
+from claimtide.sources.tables import materialize, read_table
 
 
 def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -26,9 +26,15 @@ def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]
     return raw, batches
 
 
+def _staged(raw: DataFrame) -> DataFrame:
+    """Full-build staging, written once: the replay reads it several times and
+    it is an aggregation over the largest table."""
+    return materialize(C.stage_claims(raw), "full-build-staging")
+
+
 def staging_replay(spark: SparkSession, tables_dir: str) -> StagingReplay:
     raw, batches = _inputs(spark, tables_dir)
-    return StagingReplay(C.stage_claims(raw), batches)
+    return StagingReplay(_staged(raw), batches)
 
 
 def replay_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,7 +53,7 @@ def rebuild_replay_differences(spark: SparkSession, tables_dir: str) -> DataFram
     """Claims where the replayed staging disagrees with a full rebuild over
     raw and landed rows together."""
     raw, batches = _inputs(spark, tables_dir)
-    replayed = StagingReplay(C.stage_claims(raw), batches).final_staging()
+    replayed = StagingReplay(_staged(raw), batches).final_staging()
     rebuilt = C.stage_claims(raw.unionByName(batches.select(*C.CLAIM_COLUMNS)))
     rows = F.struct(*[F.col(c) for c in C.CLAIM_COLUMNS[1:]])
     rep = replayed.groupBy("claim_id").agg(F.count(F.lit(1)).alias("replay_rows"), F.max(rows).alias("_rep"))
@@ -63,7 +69,7 @@ def rebuild_replay_differences(spark: SparkSession, tables_dir: str) -> DataFram
 def _mart_replay(spark: SparkSession, tables_dir: str) -> MartReplay:
     raw, batches = _inputs(spark, tables_dir)
     patients = stage_patients(read_table(spark, tables_dir, "raw_patients"))
-    stg = C.stage_claims(raw)
+    stg = _staged(raw)
     staging = StagingReplay(stg, batches)
     return MartReplay(enrich_claims(stg, patients), staging, patients)
 

@@ -87,8 +87,7 @@ class KeyedReplay:
             "_top",
             "_n",
         )
-        touched = batch_events.select(key).distinct()
-        base = self.stored.join(touched, key, "left_semi")
+        base = self.stored.join(batch_events.select(key), key, "left_semi")
         base_events = base.groupBy(key).agg(F.min(version).alias("_min"), F.count(F.lit(1)).alias("_n")).select(
             key,
             F.lit(None).cast(batch_events.schema["_bo"].dataType).alias("_bo"),
@@ -426,11 +425,14 @@ def replay_audit(
     totals = running_totals(deltas, batches, (*_ALL_CHECKS, "mart_rows"))
 
     # Values right after the full build: four scalars.
-    row_counts = stored.agg(*[F.count_if(e).cast("long").alias(c) for c, e in flags.items()]).first()
-    base = {c: row_counts[c] for c in _ROW_CHECKS}
-    base["duplicate_claim_ids"] = (
-        stored.groupBy(k).count().agg(F.count_if(F.col("count") > 1).cast("long")).first()[0]
+    per_key = stored.groupBy(k).agg(
+        F.count(F.lit(1)).alias("_rows"), *[F.count_if(e).alias(c) for c, e in flags.items()]
     )
+    first = per_key.agg(
+        F.count_if(F.col("_rows") > 1).cast("long").alias("duplicate_claim_ids"),
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in _ROW_CHECKS],
+    ).first()
+    base = {c: first[c] for c in ("duplicate_claim_ids", *_ROW_CHECKS)}
     base["staging_claim_missing_from_mart"] = dq_missing_from_mart(stored, mart.stored).first()[0]
     base["mart_rows"] = mart.stored.count()
 

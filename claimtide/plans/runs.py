@@ -294,7 +294,7 @@ def _apply_landed_batches(
         F.lit(now).cast("timestamp").alias("start_time"),
         F.lit(None).cast("timestamp").alias("end_time"),
         F.lit(A.STARTED).alias("run_status"),
-        *[F.lit(None).cast("long").alias(c) for c in A.AUDIT_COLUMNS[5:9]],
+        *[F.lit(None).cast("long").alias(c) for c in A.COUNT_COLUMNS],
         F.lit(None).cast("string").alias("error_step"),
         F.lit(None).cast("string").alias("error_message"),
         F.lit(seq).cast("long").alias("seq"),
@@ -305,7 +305,7 @@ def _apply_landed_batches(
         F.lit(now).cast("timestamp").alias("start_time"),
         F.lit(now).cast("timestamp").alias("end_time"),
         "run_status",
-        *A.AUDIT_COLUMNS[5:9],
+        *A.COUNT_COLUMNS,
         "error_step",
         F.when(F.col("error_step").isNotNull(), F.concat(F.lit("failed at "), F.col("error_step"))).alias(
             "error_message"

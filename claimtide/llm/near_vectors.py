@@ -104,7 +104,7 @@ def _unit(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     lists = [np.array(x, float) if x is not None else np.zeros(0) for x in column.to_pylist()]
     width = max(map(len, lists), default=0)
     good = np.array([len(x) == width > 0 and bool(np.isfinite(x).all()) and bool(x.any()) for x in lists], bool)
-    points = np.array([x for x, g in zip(lists, good, strict=True) if g]).reshape(-1, width)
+    points = np.array([x for x, g in zip(lists, good, strict=True) if g]).reshape(int(good.sum()), width)
     if len(points):
         points = points / np.abs(points).max(axis=1, keepdims=True)
         points /= np.linalg.norm(points, axis=1, keepdims=True)

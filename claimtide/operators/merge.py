@@ -87,7 +87,9 @@ def upsert_newer(
             for c in columns
         ]
     )
-    inserts = src.join(target.select(key).filter(F.col(key).isNotNull()), key, "left_anti")
+    # Stored keys are first reduced to those of the source, so that a small batch never shuffles the table.
+    known = target.select(key).join(best.select(key), key, "left_semi").distinct()
+    inserts = src.join(known, key, "left_anti")
     return updated.unionByName(inserts.select(*columns))
 
 
@@ -108,7 +110,9 @@ def append_unless_stored(
     has_null = None
     for k in keys:
         has_null = F.col(k).isNull() if has_null is None else has_null | F.col(k).isNull()
-    complete = new_rows.filter(~has_null).join(present, list(keys), "left_anti")
+    complete = new_rows.filter(~has_null)
+    present = present.join(complete.select(*keys).distinct(), list(keys), "left_semi").distinct()
+    complete = complete.join(present, list(keys), "left_anti")
     partial = new_rows.filter(has_null).select(*cols)
     if null_safe:
         partial = _anti_null_safe(partial, stored.filter(has_null).select(*cols), cols)

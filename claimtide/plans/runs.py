@@ -163,7 +163,7 @@ def apply_batch(
         results = Q.dq_check_rows(Q.dq_suite(stg_now, mart_now), run_id, clock())
         store.append_control("data_quality_results", results, "check_time", list(Q.DQ_COLUMNS[:-1]))
         stored = store.read_control("data_quality_results", schemas.DQ_RESULT)
-        gate = Q.dq_gate(Q.latest_dq_results(stored.filter(F.col("run_id") == run_id))).collect()
+        gate = Q.dq_gate(stored.filter(F.col("run_id") == run_id)).collect()
         if gate and not gate[0]["passed"]:
             raise DataQualityError(f"{gate[0]['failed_checks']} data quality check(s) failed for run {run_id}")
 
@@ -237,6 +237,13 @@ def apply_first_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- many landed batches at once ------------------------------------------------------
 
+BATCH_TABLES = ("stg_claims", "rejected_claims", "fct_claims")
+
+
+def table_versions(store: TableStore) -> dict[str, int | None]:
+    """Newest complete version of each table that landed batches change."""
+    return {name: store.version(name) for name in BATCH_TABLES}
+
 
 def apply_landed_batches(
     store: TableStore,
@@ -244,31 +251,39 @@ def apply_landed_batches(
     run_prefix: str,
     clock: Clock = utc_now,
     batch_list: DataFrame | None = None,
+    base: dict[str, int | None] | None = None,
 ) -> list[dict]:
     """Apply many landed batches (claim columns plus ``batch_file`` and
     ``landed_at``) to ``store`` as if each ran alone, in landing order.
 
     Staging, quarantine and mart are computed with the set-based replay and
     each written once; every batch still gets its own audit outcome and, when
-    it reaches the checks, its five check rows.  The quarantine merge matches
-    NULL keys NULL-safely, so re-applying the same batches changes nothing.
+    it reaches the checks, its five check rows.  ``base`` names the table
+    versions to start from (see ``table_versions``), by default the newest.
+    Applying batches twice can change more than once does; a retry gives the
+    result of a single application only if it starts from the same versions.
     ``batch_list`` (``batch_file``, ``landed_at``) names batches that may
     have no rows, such as header-only files.  Returns the per-batch outcomes,
     one small dict per batch.  Intermediate folders are removed at the end.
     """
     mark = materialized_count()
     try:
-        return _apply_landed_batches(store, batches, run_prefix, clock, batch_list)
+        return _apply_landed_batches(store, batches, run_prefix, clock, batch_list, base or table_versions(store))
     finally:
         release_materialized(batches.sparkSession, mark)
 
 
 def _apply_landed_batches(
-    store: TableStore, batches: DataFrame, run_prefix: str, clock: Clock, batch_list: DataFrame | None
+    store: TableStore,
+    batches: DataFrame,
+    run_prefix: str,
+    clock: Clock,
+    batch_list: DataFrame | None,
+    base: dict[str, int | None],
 ) -> list[dict]:
-    stg = store.read("stg_claims", schemas.CLAIM)
+    stg = store.read_version("stg_claims", base["stg_claims"], schemas.CLAIM)
     patients = store.read("stg_patients", schemas.PATIENT)
-    mart = store.read("fct_claims", schemas.MART).select(*M.MART_COLUMNS)
+    mart = store.read_version("fct_claims", base["fct_claims"], schemas.MART).select(*M.MART_COLUMNS)
     staging = StagingReplay(stg, batches)
     mart_replay = MartReplay(mart, staging, patients)
     outcomes = materialize(
@@ -276,8 +291,8 @@ def _apply_landed_batches(
     )
 
     store.replace("stg_claims", staging.final_staging())
-    rejected = store.read("rejected_claims", schemas.REJECTED_CLAIM)
-    store.replace("rejected_claims", replay_rejects(rejected, staging.ok_batches(), null_safe=True))
+    rejected = store.read_version("rejected_claims", base["rejected_claims"], schemas.REJECTED_CLAIM)
+    store.replace("rejected_claims", replay_rejects(rejected, staging.ok_batches()))
     store.replace("fct_claims", mart_replay.final_rows(), partition_by=MART_PARTITION, sort_within=MART_CLUSTER)
 
     now = clock()

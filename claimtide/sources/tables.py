@@ -123,7 +123,10 @@ class TableStore:
 
     def read(self, name: str, schema=None) -> DataFrame:
         """Newest complete version; an empty frame of ``schema`` when absent."""
-        v = self.version(name)
+        return self.read_version(name, self.version(name), schema)
+
+    def read_version(self, name: str, v: int | None, schema=None) -> DataFrame:
+        """Version ``v``; an empty frame of ``schema`` for None."""
         if v is None:
             if schema is None:
                 raise FileNotFoundError(f"table {name} has no complete version under {self.root}")

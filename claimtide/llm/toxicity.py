@@ -29,6 +29,9 @@ SAMPLE_PER_CLASS = 1500
 #: Beginnings of words considered as terms, in characters; longer words count as cut there.
 TERM_LENGTHS = range(3, 13)
 
+#: How many times as common in toxic texts a term must be.
+PURITY = 8
+
 #: Cyrillic and Greek letters that look like Latin ones, and signs and digits written for letters.
 LOOK_ALIKES = dict(zip("авекмнорстухіјѕαεικνορτυχ0134579@$", "abekmhopctyxijsaeiknoptuxoieastgas", strict=True))
 
@@ -45,9 +48,20 @@ def _folding() -> dict[int, str]:
 FOLDING = _folding()
 
 
+#: The same with accents kept, for languages in which they tell words apart.
+ACCENTS_KEPT = {c: to for c, to in FOLDING.items() if to == " " or not 0xC0 <= c < 0x250}
+
+
 def fold(text: str) -> str:
-    """Lower-case text with disguises undone and one space or more around every word."""
-    return f" {text.lower().translate(FOLDING)} "
+    """Lower-case text with disguises undone and one space or more around every word.
+
+    Words with accents follow once more, as they are spelled.
+    """
+    text = text.lower()
+    folded = f" {text.translate(FOLDING)} "
+    if text.isascii():
+        return folded
+    return folded + "".join(f" {w} " for w in text.translate(ACCENTS_KEPT).split() if not w.isascii())
 
 
 @dataclass
@@ -87,28 +101,36 @@ def _beginnings(text: str) -> set[str]:
     return {f" {w[:n]}" for w in set(fold(text).split()) for n in TERM_LENGTHS if len(w) >= n}
 
 
+def _surprise(a: int, of_a: int, b: int, of_b: int) -> float:
+    """Log-likelihood ratio of two rates, a / of_a and b / of_b, against one common rate."""
+
+    def log_likelihood(k: int, n: int, rate: float) -> float:
+        return (k * math.log(rate) if k else 0.0) + ((n - k) * math.log(1 - rate) if n > k else 0.0)
+
+    rate = (a + b) / (of_a + of_b)
+    return log_likelihood(a, of_a, a / of_a) + log_likelihood(b, of_b, b / of_b) - log_likelihood(a, of_a, rate) - log_likelihood(b, of_b, rate)
+
+
 def learn(texts: list[str], labels: list[int]) -> Lexicon:
     """Learn a lexicon from texts labelled 1 (toxic) or 0.
 
-    A term must be far commoner in toxic texts than chance explains, given how many
-    beginnings compete.  Of beginnings that occur in the same texts the longest
-    counts, and of nested terms the shortest.
+    A term must be over PURITY times as common in toxic texts as in others, and more so than chance
+    explains, given how many beginnings compete.  Of nested terms the one that
+    tells most counts, and of equals the longest.
     """
-    pairs = dict(zip(texts, labels, strict=True))
-    texts, labels = list(pairs), list(pairs.values())
-    toxic, clean = [t for t, y in zip(texts, labels, strict=True) if y], [t for t, y in zip(texts, labels, strict=True) if not y]
+    toxic, clean = (list(dict.fromkeys(t for t, y in zip(texts, labels, strict=True) if bool(y) == kind)) for kind in (True, False))
     if not toxic or not clean:
         return Lexicon({}, (-4.0, 0.0, 0.0))
     in_toxic = Counter(b for t in toxic for b in _beginnings(t))
     in_toxic = {b: n for b, n in in_toxic.items() if n > 2}
     in_clean = Counter(b for t in clean for b in _beginnings(t) if b in in_toxic)
     odds = {b: math.log((n + 0.5) / len(toxic) * len(clean) / (in_clean[b] + 0.5)) for b, n in in_toxic.items()}
-    chance, needed = len(toxic) / len(labels), math.log(len(odds) + 1) + 2
-    good = {b for b, n in in_toxic.items() if in_clean[b] <= 0.05 * n and n * math.log(1 / chance) - in_clean[b] * math.log(20 * len(labels)) >= needed}
-    widest = {b[:-1] for b in good if in_toxic[b] >= 0.95 * in_toxic.get(b[:-1], 0)}
+    needed = math.log(len(odds) + 1) + 4
+    surprise = {b: _surprise(n, len(toxic), in_clean[b], len(clean)) for b, n in in_toxic.items() if odds[b] > math.log(PURITY)}
+    good = sorted((b for b, x in surprise.items() if x >= needed), key=lambda b: (-surprise[b], -len(b), b))
     weights: dict[str, float] = {}
-    for b in sorted(good - widest, key=len):
-        if not any(b[:n] in weights for n in range(2, len(b))):
+    for b in good:
+        if not any(b.startswith(w) or w.startswith(b) for w in weights):
             weights[b] = round(odds[b], 3)
     lexicon = Lexicon(weights, (0.0, 0.0, 0.0))
     harmless = Counter()

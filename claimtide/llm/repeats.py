@@ -5,10 +5,11 @@
    passage keep the same suffixes.  Any passage of ``min_words`` has one.
 2. Suffixes whose seed occurs in one document only go.  The others get their
    context: the words that follow and, reversed, the words before.
-3. They are sorted by seed and context over the whole cluster.  Each is compared
-   with its nearest neighbours from other documents, and the match extended to
-   the right and left.  Neighbours across the cuts between sorted partitions are
-   compared afterwards, from the few rows at the cuts.
+3. They are sorted by seed and context over the whole cluster, once by the words
+   that follow and once by those before.  Each is compared with its nearest
+   neighbours from other documents, and the match extended to the right and left.
+   Neighbours across the cuts between sorted partitions are compared
+   afterwards, from the few rows at the cuts.
 4. Matches of ``min_words`` or more are joined into passages.
 
 Contexts reach far enough that the matches of consecutive minimisers overlap, so
@@ -112,8 +113,11 @@ def _common(a: bytes, b: bytes) -> int:
     return (8 * n - x.bit_length()) // 16
 
 
-def _neighbours(min_words: int, edges: bool):
-    """Compare sorted suffixes with the nearest ones from other documents; yield matches and, if asked for, the rows at the partition's ends."""
+def _neighbours(min_words: int, edges: bool, mirrored: bool):
+    """Compare sorted suffixes with the nearest ones from other documents; yield matches and, if asked for, the rows at the partition's ends.
+
+    If ``mirrored``, the words before a seed come ahead of those that follow, in rows and in their order.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out: list[tuple] = []
@@ -121,13 +125,15 @@ def _neighbours(min_words: int, edges: bool):
         head: list[tuple] = []
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                doc_id, seed, place, after, before = row
+                doc_id, seed, place, near_side, far_side = row
                 if last is not None and last[0] != doc_id:
                     other = last
                 if lead is None or lead[1] != seed:
                     lead = row
                 for near in {id(x): x for x in (other, lead) if x is not None and x[1] == seed and x[0] != doc_id}.values():
-                    right, left = _common(after, near[3]), _common(before, near[4])
+                    right, left = _common(near_side, near[3]), _common(far_side, near[4])
+                    if mirrored:
+                        right, left = left, right
                     if left + SEED + right >= min_words:
                         out.append((doc_id, place - left, place + SEED + right, near[0], None, None, None))
                         out.append((near[0], near[2] - left, near[2] + SEED + right, doc_id, None, None, None))
@@ -171,15 +177,20 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     hits = seeds.join(shared, "seed").groupBy("doc_id").agg(F.collect_set(F.struct("seed", "place")).alias("hits"))
     hits = materialize(hits, "repeat-hits")
     suffixes = docs.join(hits, "doc_id").mapInArrow(_contexts(reach), "doc_id long, seed long, place long, after binary, before binary")
-    order = ["seed", "after", "before", "doc_id", "place"]
     suffixes = materialize(suffixes, "repeat-suffixes")
-    ordered = suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
-    found = materialize(ordered.mapInArrow(_neighbours(min_words, True), _FOUND), "repeat-matches")
 
-    cut = F.col("first").cast("int")
-    ends = found.where("edge is not null").select("doc_id", "seed", "place", F.expr("substring(edge, 1, int(first))").alias("after"), F.expr("substring(edge, int(first) + 1)").alias("before"))
-    across = ends.distinct().coalesce(1).sortWithinPartitions(*order).mapInArrow(_neighbours(min_words, False), _FOUND)
-    matches = found.where("edge is null").unionByName(across).groupBy("doc_id", "first", "last").agg(F.min("other").alias("other"))
+    matches = None
+    for mirrored in (False, True):
+        sides = ["before", "after"] if mirrored else ["after", "before"]
+        order = ["seed", *sides, "doc_id", "place"]
+        ordered = suffixes.select("doc_id", "seed", "place", *sides).repartitionByRange(*order).sortWithinPartitions(*order)
+        found = materialize(ordered.mapInArrow(_neighbours(min_words, True, mirrored), _FOUND), "repeat-matches")
+        cut = F.col("first").cast("int")
+        ends = found.where("edge is not null").select("doc_id", "seed", "place", F.substring("edge", F.lit(1), cut).alias(sides[0]), F.substring("edge", cut + 1, F.length("edge")).alias(sides[1]))
+        across = ends.distinct().coalesce(1).sortWithinPartitions(*order).mapInArrow(_neighbours(min_words, False, mirrored), _FOUND)
+        both = found.where("edge is null").unionByName(across)
+        matches = both if matches is None else matches.unionByName(both)
+    matches = matches.groupBy("doc_id", "first", "last").agg(F.min("other").alias("other"))
     return merge_spans(matches)
 
 

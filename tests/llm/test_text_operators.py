@@ -80,6 +80,15 @@ def test_repeated_passages_are_found_whole_and_cut_once(corpus):
     assert sum(" ".join(words(2, 60)) in (t or "") for t in left.values()) == 1
 
 
+def test_passage_is_found_among_texts_that_share_less_of_it(spark):
+    """Other texts hold up to 45 of its 50 words, so they are nearer neighbours on one side of most seeds."""
+    shared = words(3, 50)
+    texts = [[*words(10, 5), *shared, *words(11, 5)], [*words(12, 8), *shared, *words(13, 2)]]
+    texts += [[*words(20 + k, 4), *shared[k % 6 : k % 6 + 45 - k % 20], *words(60 + k, 4)] for k in range(40)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert sorted((r.doc_id, r.first, r.last, r.other_id) for r in repeated_passages(docs).collect()) == [(0, 5, 55, 1), (1, 8, 58, 0)]
+
+
 def test_packed_pieces_fill_sequences_without_gaps(corpus):
     rows = sorted(pack_documents(corpus, capacity=512).collect(), key=lambda r: (r.sequence_id, r.offset))
     ends: dict[int, int] = {}
@@ -122,6 +131,16 @@ def test_lexicon_sees_through_disguises(spark):
     assert scores[1] > 0.5 > scores[2] == scores[3] == scores[4]
 
 
+def test_lexicon_learns_accented_words_that_clean_texts_hold_without_accents(spark):
+    """The words are made up for this test."""
+    toxic = [" ".join([*words(k, 30), "gr\u00fbmblor", *words(k + 500, 20)]) for k in range(60)]
+    clean = [" ".join([*words(k + 1000, 50), *["grumblor"] * (k % 2)]) for k in range(200)]
+    lexicon = learn(toxic + clean, [1] * 60 + [0] * 200)
+    rows = spark.createDataFrame([(1, "what a gr\u00fbmblor you are"), (2, "what a grumblor you are")], "id long, text string")
+    scores = {r.id: r.toxicity for r in score_toxicity(rows, lexicon).collect()}
+    assert scores[1] > 0.5 > scores[2]
+
+
 def test_quality_network_tells_debris_from_text(spark):
     good = [" ".join(words(k, 60)) for k in range(80)]
     bad = [" ".join(w + "###" for w in words(k + 100, 60)) for k in range(80)]

@@ -43,9 +43,9 @@ def orphan_claims(staged_claims: DataFrame, staged_patients: DataFrame, hot_rows
     ids = staged_patients.select("patient_id").distinct()
     orphans = salted_join(staged_claims, ids, "patient_id", "left_anti", hot_rows=hot_rows)
     stripped = orphans.withColumn("_stripped", strip_ws("patient_id"))
-    matched = stripped.join(
-        ids.withColumnRenamed("patient_id", "_stripped").withColumn("_hit", F.lit(True)), "_stripped", "left"
-    )
+    # Blank ids, and padded copies of a busy member's, can be many: split them as well.
+    known = ids.withColumnRenamed("patient_id", "_stripped").withColumn("_hit", F.lit(True))
+    matched = salted_join(stripped, known, "_stripped", "left", hot_rows=hot_rows)
     return matched.select(*CLAIM_COLUMNS, F.coalesce(F.col("_hit"), F.lit(False)).alias("padded_match"))
 
 

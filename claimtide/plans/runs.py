@@ -36,6 +36,7 @@ from claimtide.operators import merge as MG
 from claimtide.operators import patients as P
 from claimtide.operators import quality as Q
 from claimtide.operators import reconcile as R
+from claimtide.operators.monitoring import run_monitoring
 from claimtide.operators.replay import MartReplay, StagingReplay, replay_audit, replay_rejects
 from claimtide.plans.batches import first_batch, incoming
 from claimtide.plans.mart import MART_CLUSTER, MART_PARTITION
@@ -197,6 +198,12 @@ def audit_log(store: TableStore) -> DataFrame:
     return store.read_control("pipeline_audit", schemas.AUDIT_LOG)
 
 
+def monitored_runs(store: TableStore) -> DataFrame:
+    """The store's own runs, one row each in their current state, with duration
+    and valid share; feeds ``run_alerts`` and ``run_health_summary``."""
+    return run_monitoring(A.current_runs(audit_log(store)))
+
+
 # --- jobs ---------------------------------------------------------------------------
 
 

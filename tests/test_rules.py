@@ -160,3 +160,16 @@ def test_salted_join_equals_plain_join(spark):
         plain = rows_of_spark(big.join(small, "patient_id", how))
         salted = rows_of_spark(salted_join(big, small, "patient_id", how, hot_rows=50, salts=8))
         assert_same_bag(salted, plain)
+
+
+def test_claims_lost_to_padding_are_told_when_members_are_hot(spark):
+    """Made-up claims: one member's id is padded on most of them, others are blank or unknown."""
+    from claimtide import schemas
+    from claimtide.operators.mart import orphan_claims
+
+    ids = [" P1"] * 60 + [" "] * 40 + ["P1"] * 30 + ["P9", None]
+    claims = spark.createDataFrame([(f"C{i}", p, i, "PAID", None, None) for i, p in enumerate(ids)], schemas.CLAIM)
+    members = spark.createDataFrame([("P1", "Ann Lee", "TX"), ("P2", "Bo Kim", "CA")], schemas.PATIENT)
+    for hot_rows in (10, 1000):
+        found = orphan_claims(claims, members, hot_rows=hot_rows).groupBy("patient_id", "padded_match").count().collect()
+        assert {tuple(r) for r in found} == {(" P1", True, 60), (" ", False, 40), ("P9", False, 1), (None, False, 1)}

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from claimtide import schemas
 from claimtide.operators import audit as A
 from claimtide.operators import claims as C
+from claimtide.operators.monitoring import run_alerts
 from claimtide.plans import claims as PC
 from claimtide.plans import export, runs
 from claimtide.sources.tables import TableStore, read_table
@@ -73,6 +74,9 @@ def test_batch_run_success_and_audit(spark, scratch_dir):
     assert out["mart_record_count"] == 3
     run = _current(store)["r1"]
     assert run["run_status"] == "SUCCESS" and run["end_time"] is not None and run["error_step"] is None
+    monitored = runs.monitored_runs(store)
+    assert [(r["run_id"], r["run_status"], r["duration_seconds"]) for r in monitored.collect()] == [("r1", "SUCCESS", 0)]
+    assert run_alerts(monitored, fixed_clock() + dt.timedelta(hours=1)).isEmpty()
     stg = {r["claim_id"]: r["claim_amount"] for r in store.read("stg_claims").collect()}
     assert stg == {"C1": 120, "C2": 50, "C3": 10}
     history = store.read_control("data_quality_results", schemas.DQ_RESULT).filter(F.col("run_id") == "r1")

@@ -15,8 +15,9 @@ from __future__ import annotations
 
 import os
 import re
+import threading
 import uuid
-from typing import Sequence
+from typing import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,26 +55,43 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     """
     path = new_run_dir(df.sparkSession, label)
     df.write.mode("errorifexists").parquet(path)
-    _MATERIALIZED.append(path)
+    _made.paths.append(path)
     return df.sparkSession.read.parquet(path)
 
 
-# Folders written by ``materialize`` in this process, oldest first.
-_MATERIALIZED: list[str] = []
+class _Made(threading.local):
+    """Folders written by ``materialize`` in this thread, oldest first."""
+
+    def __init__(self) -> None:
+        self.paths: list[str] = []
+
+
+_made = _Made()
+
+
+def materialize_result(build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """``materialize`` what ``build`` returns, then delete the folders that
+    ``build`` materialized on the way, so that a long job holds only results."""
+    since = materialized_count()
+    result = materialize(build(), label)
+    path = _made.paths.pop()
+    release_materialized(result.sparkSession, since)
+    _made.paths.append(path)
+    return result
 
 
 def release_materialized(spark: SparkSession, since: int = 0) -> None:
-    """Delete the folders ``materialize`` wrote in this process (from position
+    """Delete the folders ``materialize`` wrote in this thread (from position
     ``since`` of its list on).  Only call it once nothing reads them any more."""
-    while len(_MATERIALIZED) > since:
-        path = _MATERIALIZED.pop()
+    while len(_made.paths) > since:
+        path = _made.paths.pop()
         fs, jpath = _hadoop_fs(spark, path)
         fs.delete(jpath, True)
 
 
 def materialized_count() -> int:
     """Position to pass to ``release_materialized`` later."""
-    return len(_MATERIALIZED)
+    return len(_made.paths)
 
 
 def _hadoop_fs(spark: SparkSession, path: str):

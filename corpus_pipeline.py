@@ -17,7 +17,7 @@ from claimtide.llm.packing import pack_documents
 from claimtide.llm.repeats import repeated_passages, without_repeats
 from claimtide.llm.source_mix import mix_sources
 from claimtide.llm.toxicity import fit_toxicity, score_toxicity
-from claimtide.sources.tables import materialize, read_table
+from claimtide.sources.tables import materialize_result, read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -29,19 +29,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest id; texts without words all stay."""
-    others = materialize(near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct(), "pipeline-duplicates")
+    others = materialize_result(lambda: near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct(), "pipeline-duplicates")
     return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the passages that an earlier one has too; those of which nothing is left go."""
-    cut = without_repeats(docs, repeated_passages(docs))
+    cut = without_repeats(docs, materialize_result(lambda: repeated_passages(docs), "pipeline-passages"))
     return cut.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them; a document taken twice is two rows."""
-    times = materialize(mix_sources(docs).where("times > 0").select("doc_id", "times").dropDuplicates(["doc_id"]), "pipeline-times")
+    times = materialize_result(lambda: mix_sources(docs).where("times > 0").select("doc_id", "times").dropDuplicates(["doc_id"]), "pipeline-times")
     taken = docs.join(times, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "times")))
     return taken.select(*docs.columns)
 
@@ -64,5 +64,5 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all stages to the documents in ``tables_dir``."""
     docs = read_table(spark, tables_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, tables_dir), name.replace(" ", "-"))
+        docs = materialize_result(lambda stage=stage, docs=docs: stage(spark, docs, tables_dir), name.replace(" ", "-"))
     return docs

@@ -10,6 +10,25 @@ def norm(s):
     return None if s is None else s.strip(WS).upper()
 def isnull(v):
     return v is None or (isinstance(v, float) and np.isnan(v)) or v is pd.NaT
+def split_rows(rows):
+    """The rows of one batch that pass every rule, and those that fail one, with the first reason."""
+    valid = []
+    rejects = []
+    for r in rows:
+        st = norm(r['claim_status'])
+        oks = [not isnull(r['claim_id']), not isnull(r['patient_id']), not isnull(r['claim_amount']),
+               None if isnull(r['claim_amount']) else r['claim_amount'] >= 0,
+               None if st is None else st in ACC, not isnull(r['claim_date']), not isnull(r['updated_at'])]
+        if all(o is True for o in oks):
+            v = dict(r); v['claim_status'] = st; valid.append(v)
+        elif any(o is False for o in oks):
+            reasons = ['MISSING_CLAIM_ID','MISSING_PATIENT_ID','MISSING_CLAIM_AMOUNT','NEGATIVE_CLAIM_AMOUNT','INVALID_CLAIM_STATUS',None,None]
+            reason = None
+            for o, rs in zip(oks, reasons):
+                if o is False:
+                    reason = rs; break
+            x = dict(r); x['error_reason'] = reason; rejects.append(x)
+    return valid, rejects
 def replay(stg_rows, rej_rows, batches, null_safe=False):
     """stg_rows: list of dicts; batches: list of (batch_file, list of row dicts) in order.
     With ``null_safe`` a reject with a NULL key part is skipped when an
@@ -18,22 +37,7 @@ def replay(stg_rows, rej_rows, batches, null_safe=False):
     R = [dict(r) for r in rej_rows]
     failed = []
     for bf, rows in batches:
-        valid = []
-        rejects = []
-        for r in rows:
-            st = norm(r['claim_status'])
-            oks = [not isnull(r['claim_id']), not isnull(r['patient_id']), not isnull(r['claim_amount']),
-                   None if isnull(r['claim_amount']) else r['claim_amount'] >= 0,
-                   None if st is None else st in ACC, not isnull(r['claim_date']), not isnull(r['updated_at'])]
-            if all(o is True for o in oks):
-                v = dict(r); v['claim_status'] = st; valid.append(v)
-            elif any(o is False for o in oks):
-                reasons = ['MISSING_CLAIM_ID','MISSING_PATIENT_ID','MISSING_CLAIM_AMOUNT','NEGATIVE_CLAIM_AMOUNT','INVALID_CLAIM_STATUS',None,None]
-                reason = None
-                for o, rs in zip(oks, reasons):
-                    if o is False:
-                        reason = rs; break
-                x = dict(r); x['error_reason'] = reason; rejects.append(x)
+        valid, rejects = split_rows(rows)
         # staging merge
         stored_ids = {t['claim_id'] for t in S}
         conflict = False
@@ -59,20 +63,22 @@ def replay(stg_rows, rej_rows, batches, null_safe=False):
     return S, R, failed
 
 
-def merge_mart(M, S, patients, batch_rows):
-    """One mart merge: returns (new mart, conflict)."""
-    ids = {r['claim_id'] for r in batch_rows if not isnull(r['claim_id'])}
+def with_member(S, patients):
+    """Staged rows joined to each roster row of their member."""
     by_pid = {}
     for p in patients:
         by_pid.setdefault(p['patient_id'], []).append(p)
-    src = []
-    for s in S:
-        if s['claim_id'] in ids:
-            for p in by_pid.get(s['patient_id'], []):
-                row = dict(s)
-                row['patient_name'] = p['patient_name']
-                row['state'] = p['state']
-                src.append(row)
+    return [dict(s, patient_name=p['patient_name'], state=p['state']) for s in S for p in by_pid.get(s['patient_id'], [])]
+
+
+def mart_source(S, patients, batch_rows):
+    ids = {r['claim_id'] for r in batch_rows if not isnull(r['claim_id'])}
+    return with_member([s for s in S if s['claim_id'] in ids], patients)
+
+
+def merge_mart(M, S, patients, batch_rows):
+    """One mart merge: returns (new mart, conflict)."""
+    src = mart_source(S, patients, batch_rows)
     mart_ids = {m['claim_id'] for m in M}
     out = []
     for m in M:
@@ -103,6 +109,40 @@ def replay_with_mart(stg_rows, rej_rows, mart_rows, patients, batches):
     return S, R, M, failed_stg, failed_mart
 
 
+def ambiguous_keys(table, source):
+    """Claim ids with a row in ``table`` that two or more rows of ``source`` are newer than: id,
+    oldest version held, the two newest versions offered, rows offered."""
+    held, offered = {}, {}
+    for t in table:
+        if not isnull(t['updated_at']):
+            held.setdefault(t['claim_id'], []).append(t['updated_at'])
+    for s in source:
+        offered.setdefault(s['claim_id'], []).append(s['updated_at'])
+    out = []
+    for key, versions in offered.items():
+        versions.sort(reverse=True)
+        if key in held and sum(v > min(held[key]) for v in versions) >= 2:
+            out.append((key, min(held[key]), versions[0], versions[1], len(versions)))
+    return out
+
+
+def merge_failures(stg_rows, mart_rows, patients, batches):
+    """Ambiguous keys of every batch whose staging merge fails, and of every batch whose mart merge fails."""
+    S, M = [dict(r) for r in stg_rows], [dict(r) for r in mart_rows]
+    in_staging, in_mart = [], []
+    for bf, rows in batches:
+        S2, _, failed = replay(S, [], [(bf, rows)])
+        if failed:
+            in_staging += [(bf, *k) for k in ambiguous_keys(S, split_rows(rows)[0])]
+            continue
+        S = S2
+        M2, conflict = merge_mart(M, S, patients, rows)
+        if conflict:
+            in_mart += [(bf, *k) for k in ambiguous_keys(M, mart_source(S, patients, rows))]
+        M = M2
+    return in_staging, in_mart
+
+
 def dq_counts(S, M):
     ids = {}
     for r in S:

@@ -1,19 +1,16 @@
-"""Passages that repeat across documents, by a sparse suffix array of hashed words.
-
-1. Of all suffixes only those that begin at minimisers are kept: the smallest
-   hash of ``SEED`` words in each window, chosen by content, so that copies of a
-   passage keep the same suffixes.  Any passage of ``min_words`` has one.
-2. Suffixes whose seed occurs in one document only go.  The others get their
-   context: the words that follow and, reversed, the words before.
-3. They are sorted by seed and context over the whole cluster, once by the words
-   that follow and once by those before.  Each is compared with its nearest
-   neighbours from other documents, and the match extended to the right and left.
-   Neighbours across the cuts between sorted partitions are compared
-   afterwards, from the few rows at the cuts.
-4. Matches of ``min_words`` or more are joined into passages.
-
-Contexts reach far enough that the matches of consecutive minimisers overlap, so
-that passages of any length are covered.
+"""Passages that repeat across documents, by hashed windows of words.
+
+1. Every window of ``min_words`` words has a seed, the smallest hash of ``SEED``
+   words in it.  It is chosen by content, so copies of a window have the same one.
+2. Windows whose seed occurs in one document only go.  The others are hashed whole
+   and sorted by hash and document over the whole cluster, so that all holders of a
+   window lie together, the smallest doc_id first.  One that very many documents hold
+   is split over several tasks; windows cut apart that way get their smallest
+   holders afterwards, from those of each part.
+3. Overlapping windows are joined into passages.
+
+As every window is compared with all others, neither the number of holders nor
+repeats within a document hide a copy.
 """
 
 from __future__ import annotations
@@ -26,136 +23,97 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from claimtide.llm.textwords import Words, small_batches, text_bytes
+from claimtide.llm.textwords import Words, mix, small_batches, text_bytes
 from claimtide.sources.tables import materialize
 
 #: Words of a seed.
 SEED = 10
 
-_FOUND = "doc_id long, first long, last long, other long, edge binary, seed long, place long"
 
+def windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Every window of ``size`` words within one text: its first word, the number of its text, its seed and its hash."""
+    at = np.arange(len(words.hash))
+    owner = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
+    inside = at + size <= words.first[owner + 1]
+    at, owner = at[inside], owner[inside]
+    grams, _ = words.grams(SEED)
+    low, span = grams, 1
+    while span <= size - SEED and len(at):
+        step = min(span, size - SEED + 1 - span)
+        low = np.minimum(low[:-step], low[step:])
+        span += step
+    whole = np.zeros(len(at), np.uint64)
+    for offset in (*range(0, size - SEED, SEED), size - SEED):
+        whole = mix(whole + grams[at + offset])
+    return at, owner, low[at], whole
 
-def minimisers(grams: np.ndarray, whole: np.ndarray, window: int) -> np.ndarray:
-    """Positions of the smallest gram of every window of ``window`` grams, each text (a run of ``whole``) by itself.
 
-    Where one gram recurs, as in a repeated word, only one in half a window stays.
-    """
-    value = np.where(whole, grams >> np.uint64(1), np.uint64(2**64 - 1))
-    low, span = value.copy(), 1
-    while span < window:
-        step = min(span, window - span)
-        low[:-step] = np.minimum(low[:-step], low[step:])
-        span += step
-    # A text of fewer grams than a window has windows that end with it.
-    high, span = low.copy(), 1
-    high[~whole] = 0
-    while span < window:
-        step = min(span, window - span)
-        shifted = high[:-step].copy()
-        high[step:] = np.maximum(high[step:], np.where(_same_run(whole, step), shifted, 0))
-        span += step
-    at = np.flatnonzero(whole & (value == high))
-    if not len(at):
-        return at
-    again = np.zeros(len(at), bool)
-    again[1:] = (value[at[1:]] == value[at[:-1]]) & (np.diff(at) < window)
-    start = at[np.maximum.accumulate(np.where(again, 0, np.arange(len(at))))]
-    part = (at - start) // (window // 2)
-    stay = ~again
-    stay[1:] |= part[1:] != part[:-1]
-    stay[:-1] |= ~again[1:]
-    stay[-1] = True
-    return at[stay]
-
-
-def _same_run(whole: np.ndarray, step: int) -> np.ndarray:
-    """Whether positions i and i + step lie in one run of ``whole``."""
-    gaps = np.cumsum(~whole)
-    return (gaps[step:] == gaps[:-step]) & whole[step:] & whole[:-step]
-
-
-def _seeds(window: int):
+def _seeds(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            words = Words(batch.column("text"))
-            grams, whole = words.grams(SEED)
-            at = minimisers(grams, whole, window)
-            owner = np.searchsorted(words.first, at, "right") - 1
-            yield pa.RecordBatch.from_arrays([pa.array(grams[at].view(np.int64)), batch.column("doc_id").take(pa.array(owner)), pa.array(at - words.first[owner])], ["seed", "doc_id", "place"])
+            _, owner, seed, _ = windows(Words(batch.column("text")), size)
+            new = np.ones(len(seed), bool)
+            new[1:] = (seed[1:] != seed[:-1]) | (owner[1:] != owner[:-1])
+            yield pa.RecordBatch.from_arrays([pa.array(seed[new].view(np.int64)), batch.column("doc_id").take(pa.array(owner[new]))], ["seed", "doc_id"])
 
     return run
 
 
-def _contexts(reach: int):
+def _shared_windows(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             words = Words(batch.column("text"))
-            small = (words.hash & np.uint64(0xFFFF)).astype(">u2")
-            rows = []
-            for i, (doc_id, hits) in enumerate(zip(batch.column("doc_id").to_pylist(), batch.column("hits"), strict=True)):
-                own = small[words.first[i] : words.first[i + 1]]
-                for hit in hits.values:
-                    seed, place = hit["seed"].as_py(), hit["place"].as_py()
-                    rows.append((doc_id, seed, place, own[place + SEED : place + SEED + reach].tobytes(), own[max(0, place - reach) : place][::-1].tobytes()))
-            names = ["doc_id", "seed", "place", "after", "before"]
-            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], kinds[k]) for k in range(5)], names)
+            at, owner, seed, whole = windows(words, size)
+            shared = np.isin(seed.view(np.int64), batch.column("seeds").flatten().to_numpy())
+            at, owner, whole = at[shared], owner[shared], whole[shared]
+            first = (at - words.first[owner]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([pa.array(whole.view(np.int64)), batch.column("doc_id").take(pa.array(owner)), pa.array(first)], ["hash", "doc_id", "first"])
 
     return run
 
 
-def _common(a: bytes, b: bytes) -> int:
-    """Words that two contexts begin with in common."""
-    if a == b:
-        return len(a) // 2
-    n = min(len(a), len(b))
-    x = int.from_bytes(a[:n], "big") ^ int.from_bytes(b[:n], "big")
-    return (8 * n - x.bit_length()) // 16
-
-
-def _neighbours(min_words: int, edges: bool, mirrored: bool):
-    """Compare sorted suffixes with the nearest ones from other documents; yield matches and, if asked for, the rows at the partition's ends.
+def _holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give each of the windows, sorted by hash and doc_id, the smallest other document that holds it; drop those without one.
 
-    If ``mirrored``, the words before a seed come ahead of those that follow, in rows and in their order.
+    Rows whose smallest other holder may lie in another batch or partition keep their ``hash`` and get no
+    ``other``: those of a window that may have begun in an earlier partition, and those of the smallest holder where no
+    other one has followed yet.  Rows without ``first`` name the two smallest holders of each batch's first and last window.
     """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        out: list[tuple] = []
-        last = other = lead = None  # the row before; the last one from another document than it; the seed's match with the smallest doc_id
-        head: list[tuple] = []
-        for batch in batches:
-            for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                doc_id, seed, place, near_side, far_side = row
-                if last is not None and last[0] != doc_id:
-                    other = last
-                if lead is None or lead[1] != seed:
-                    lead = row
-                for near in {id(x): x for x in (other, lead) if x is not None and x[1] == seed and x[0] != doc_id}.values():
-                    right, left = _common(near_side, near[3]), _common(far_side, near[4])
-                    if mirrored:
-                        right, left = left, right
-                    if left + SEED + right >= min_words:
-                        out.append((doc_id, place - left, place + SEED + right, near[0], None, None, None))
-                        out.append((near[0], near[2] - left, near[2] + SEED + right, doc_id, None, None, None))
-                        lead = min(lead, row, key=lambda x: x[0])
-                if edges and (not head or (len(head) == 1 and head[0][0] != doc_id)):
-                    head.append(row)
-                last = row
-            if len(out) > 50_000:
-                yield _matches(out)
-                out = []
-        if edges:
-            ends = [*head, *(x for x in (other, lead, last) if x is not None)]
-            out += [(d, len(a), 0, 0, a + b, s, p) for d, s, p, a, b in dict.fromkeys(ends)]
-        yield _matches(out)
-
-    return run
-
-
-def _matches(rows: list[tuple]) -> pa.RecordBatch:
-    rows = list(dict.fromkeys(rows))
-    kinds = [pa.int64()] * 4 + [pa.binary(), pa.int64(), pa.int64()]
-    return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], kinds[k]) for k in range(7)], ["doc_id", "first", "last", "other", "edge", "seed", "place"])
+    last = None  # hash and smallest holder of the last window so far, and whether it may have begun in an earlier partition
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        key, doc_id, first = (c.to_numpy() for c in batch.columns)
+        n = len(key)
+        begins = np.ones(n, bool)
+        begins[1:] = key[1:] != key[:-1]
+        start = np.flatnonzero(begins)
+        group = np.cumsum(begins) - 1
+        low = doc_id[start]
+        early = last is None
+        if last is not None and key[0] == last[0]:
+            _, low[0], early = last
+        later = np.flatnonzero(doc_id != low[group])
+        held, at = np.unique(group[later], return_index=True)
+        second = low.copy()
+        second[held] = doc_id[later[at]]
+        other = np.where(doc_id == low[group], second[group], low[group])
+        cut = ((group == 0) & early) | ((group == group[-1]) & (other == doc_id))
+        last = key[-1], low[-1], early and len(start) == 1
+        keep = cut | (other != doc_id)
+        ends = np.unique([0, group[-1]])
+        ends = np.unique(np.stack([np.tile(key[start[ends]], 2), np.concatenate([low[ends], second[ends]])]), axis=1)
+        more = ends.shape[1]
+        none = np.ones(more, bool)
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.array(np.concatenate([doc_id[keep], ends[1]])),
+                pa.array(np.concatenate([first[keep], np.zeros(more, np.int32)]), mask=np.concatenate([np.zeros(keep.sum(), bool), none])),
+                pa.array(np.concatenate([other[keep], ends[1]]), mask=np.concatenate([cut[keep], none])),
+                pa.array(np.concatenate([key[keep], ends[0]]), mask=np.concatenate([~cut[keep], ~none])),
+            ],
+            ["doc_id", "first", "other", "hash"],
+        )
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
@@ -163,35 +121,28 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
     One row per passage and document: ``doc_id``, ``first`` and ``last`` (its
     words, from 0, the last one excluded), ``n_words``, ``other_id`` (the smallest
-    doc_id it was matched with) and ``repeats_earlier`` (that one is smaller than
+    other doc_id that holds ``min_words`` of it) and ``repeats_earlier`` (that one is smaller than
     doc_id, so this copy can go; the copy in the smallest doc_id always stays).
     Letters A-Z match in either case.  A passage that only recurs within its own
     document is not one.  Null, empty and short texts have none; rows
     repeated with one doc_id count as one document; rows without one are left out.
     """
-    window, reach = min_words - SEED + 1, min_words - SEED + 1
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    seeds = materialize(docs.mapInArrow(_seeds(window), "seed long, doc_id long, place long"), "repeat-seeds")
+    seeds = materialize(docs.mapInArrow(_seeds(min_words), "seed long, doc_id long"), "repeat-seeds")
     shared = seeds.groupBy("seed").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low <> high").select("seed")
     shared = materialize(shared, "repeat-shared")
-    hits = seeds.join(shared, "seed").groupBy("doc_id").agg(F.collect_set(F.struct("seed", "place")).alias("hits"))
-    hits = materialize(hits, "repeat-hits")
-    suffixes = docs.join(hits, "doc_id").mapInArrow(_contexts(reach), "doc_id long, seed long, place long, after binary, before binary")
-    suffixes = materialize(suffixes, "repeat-suffixes")
-
-    matches = None
-    for mirrored in (False, True):
-        sides = ["before", "after"] if mirrored else ["after", "before"]
-        order = ["seed", *sides, "doc_id", "place"]
-        ordered = suffixes.select("doc_id", "seed", "place", *sides).repartitionByRange(*order).sortWithinPartitions(*order)
-        found = materialize(ordered.mapInArrow(_neighbours(min_words, True, mirrored), _FOUND), "repeat-matches")
-        cut = F.col("first").cast("int")
-        ends = found.where("edge is not null").select("doc_id", "seed", "place", F.substring("edge", F.lit(1), cut).alias(sides[0]), F.substring("edge", cut + 1, F.length("edge")).alias(sides[1]))
-        across = ends.distinct().coalesce(1).sortWithinPartitions(*order).mapInArrow(_neighbours(min_words, False, mirrored), _FOUND)
-        both = found.where("edge is null").unionByName(across)
-        matches = both if matches is None else matches.unionByName(both)
-    matches = matches.groupBy("doc_id", "first", "last").agg(F.min("other").alias("other"))
-    return merge_spans(matches)
+    hits = materialize(seeds.join(shared, "seed").groupBy("doc_id").agg(F.collect_set("seed").alias("seeds")), "repeat-hits")
+    held = materialize(docs.join(hits, "doc_id").mapInArrow(_shared_windows(min_words), "hash long, doc_id long, first int"), "repeat-windows")
+
+    order = ["hash", "doc_id", "first"]
+    found = held.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_holders, "doc_id long, first int, other long, hash long")
+    found = materialize(found, "repeat-holders")
+    lowest = found.where("first is null").groupBy("hash").agg(F.sort_array(F.collect_set("doc_id")).alias("holders")).where("size(holders) > 1")
+    lowest = materialize(lowest.select("hash", F.col("holders")[0].alias("low"), F.col("holders")[1].alias("second")), "repeat-lowest")
+    cut = found.where("first is not null and hash is not null").join(lowest, "hash")
+    cut = cut.select("doc_id", "first", F.when(F.col("doc_id") == F.col("low"), F.col("second")).otherwise(F.col("low")).alias("other"))
+    matches = found.where("hash is null").select("doc_id", "first", "other").unionByName(cut)
+    return merge_spans(matches.select("doc_id", F.col("first").cast("long").alias("first"), (F.col("first") + F.lit(min_words)).cast("long").alias("last"), "other"))
 
 
 def merge_spans(matches: DataFrame) -> DataFrame:

@@ -89,6 +89,18 @@ def test_passage_is_found_among_texts_that_share_less_of_it(spark):
     assert sorted((r.doc_id, r.first, r.last, r.other_id) for r in repeated_passages(docs).collect()) == [(0, 5, 55, 1), (1, 8, 58, 0)]
 
 
+def test_every_copy_but_that_of_the_smallest_holder_is_cut(spark):
+    """In each of the groups, a text of smaller id shares 45 words of the passage only, and sorts among its eight holders."""
+    texts, expected = {}, []
+    for group in range(0, 600, 20):
+        shared = words(1000 + group, 50)
+        texts[group + 1] = [*words(2000 + group, 40), *shared[2:47], *words(3000 + group, 40)]
+        texts |= {group + d: [*words(4000 + group + d, 45), *shared, *words(5000 + group + d, 45)] for d in range(2, 10)}
+        expected += [(group + d, 45, 95, group + (3 if d == 2 else 2), d != 2) for d in range(2, 10)]
+    docs = spark.createDataFrame([(d, " ".join(t)) for d, t in texts.items()], "doc_id long, text string")
+    assert sorted((r.doc_id, r.first, r.last, r.other_id, r.repeats_earlier) for r in repeated_passages(docs).collect()) == expected
+
+
 def test_packed_pieces_fill_sequences_without_gaps(corpus):
     rows = sorted(pack_documents(corpus, capacity=512).collect(), key=lambda r: (r.sequence_id, r.offset))
     ends: dict[int, int] = {}

@@ -101,6 +101,19 @@ def test_every_copy_but_that_of_the_smallest_holder_is_cut(spark):
     assert sorted((r.doc_id, r.first, r.last, r.other_id, r.repeats_earlier) for r in repeated_passages(docs).collect()) == expected
 
 
+def test_passage_is_found_in_a_text_that_repeats_parts_of_it(spark):
+    """In each of the groups, one text holds the passage among many beginnings and ends of it, which sort next to the other text's copy."""
+    texts, expected = {}, []
+    for group in range(0, 300, 10):
+        shared = words(6000 + group, 50)
+        parts = [w for k in range(16) for w in [*words(10000 + 20 * group + k, 6), *(shared[1 + k % 4 :] if k % 2 else shared[: 49 - k % 4])]]
+        texts[group + 2] = [*parts, *words(20000 + group, 9), *shared, *words(21000 + group, 9)]
+        texts[group + 3] = [*words(22000 + group, 7), *shared, *words(23000 + group, 7)]
+        expected += [(group + 2, len(parts) + 9, len(parts) + 59, group + 3), (group + 3, 7, 57, group + 2)]
+    docs = spark.createDataFrame([(d, " ".join(t)) for d, t in texts.items()], "doc_id long, text string")
+    assert sorted((r.doc_id, r.first, r.last, r.other_id) for r in repeated_passages(docs).collect()) == expected
+
+
 def test_packed_pieces_fill_sequences_without_gaps(corpus):
     rows = sorted(pack_documents(corpus, capacity=512).collect(), key=lambda r: (r.sequence_id, r.offset))
     ends: dict[int, int] = {}

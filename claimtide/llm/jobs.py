@@ -9,6 +9,7 @@ from claimtide.llm.near_text import near_duplicates
 from claimtide.llm.near_vectors import near_vectors
 from claimtide.llm.packing import pack_documents
 from claimtide.llm.quality_net import fit_quality, score_quality
+from claimtide.llm.reference_text import without_earlier_text
 from claimtide.llm.repeats import repeated_passages
 from claimtide.llm.source_mix import mix_sources
 from claimtide.llm.toxicity import fit_toxicity, score_toxicity
@@ -77,3 +78,9 @@ def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each embedding's links with a cosine of 0.9 or more, and its component."""
     return near_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def documents_without_earlier_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of each document, how many of them lie in 50 words that an earlier document has too, and a digest of the rest."""
+    cut = without_earlier_text(read_table(spark, tables_dir, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

@@ -240,7 +240,8 @@ def without_earlier_text(docs: DataFrame, min_words: int = 50, shard_pieces: int
     distinct = pieces.groupBy("seed", "piece").agg(earliest, F.max("doc_id").alias("latest"))
     distinct = materialize(distinct.select("seed", "piece", F.col("held.doc_id").alias("owner"), "held.text_id", "held.first", "held.windows", "latest"), "reference-distinct")
     shards = distinct.groupBy("seed").agg(F.min("owner").alias("low"), F.max("owner").alias("high"), F.count(F.lit(1)).alias("n"))
-    shards = shards.where("low < high").select("seed", (F.col("n") > shard_pieces).alias("crowded"))
+    # Written first, as a join that reads both sides from plain shuffles can split a crowded shard or a common window.
+    shards = materialize(shards.where("low < high").select("seed", (F.col("n") > shard_pieces).alias("crowded")), "reference-shards")
 
     listed = F.collect_list(F.struct("seed", "piece", "first", "windows", "crowded")).alias("pieces")
     wanted = distinct.join(shards, "seed").groupBy(F.col("owner").alias("doc_id"), "text_id").agg(listed)
@@ -252,7 +253,7 @@ def without_earlier_text(docs: DataFrame, min_words: int = 50, shard_pieces: int
     repeats = streamed.mapInArrow(_repeats(min_words), "piece long, from int, to int")
     windows = materialize(worded.where("crowded").mapInArrow(_windows(min_words), "window long, piece long, owner long, from int"), "reference-windows")
     lows = windows.groupBy("window").agg(F.min("owner").alias("low"), F.max("owner").alias("high")).where("low < high").select("window", "low")
-    more = windows.join(lows, "window").where("low < owner").select("piece", "from", (F.col("from") + F.lit(min_words)).alias("to"))
+    more = windows.join(materialize(lows, "reference-lows"), "window").where("low < owner").select("piece", "from", (F.col("from") + F.lit(min_words)).alias("to"))
     repeats = repeats.union(more).groupBy("piece").agg(F.collect_list(F.struct("from", "to")).alias("parts"))
 
     found = distinct.join(repeats, "piece", "left").where("latest > owner or parts is not null").select("piece", "owner", "parts")

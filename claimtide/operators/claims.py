@@ -26,7 +26,7 @@ from claimtide.functions.rules import (
     passes_all,
 )
 from claimtide.functions.text import norm_upper, strip_ws
-from claimtide.operators.dedup import CLAIM_VERSION_ORDER, latest_per_key, older_versions
+from claimtide.operators.dedup import CLAIM_VERSION_ORDER, latest_per_key, mark_older
 
 CLAIM_COLUMNS: tuple[str, ...] = ("claim_id", "patient_id", "claim_amount", "claim_status", "claim_date", "updated_at")
 REJECT_COLUMNS: tuple[str, ...] = CLAIM_COLUMNS + ("error_reason",)
@@ -71,19 +71,17 @@ def tag_all_reasons(raw: DataFrame) -> DataFrame:
 # --- full build -------------------------------------------------------------
 
 
-def stage_claims(raw: DataFrame, latest: DataFrame | None = None) -> DataFrame:
+def stage_claims(raw: DataFrame) -> DataFrame:
     """Newest version of each claim, kept when it passes FULL, status normalized."""
-    latest = latest_per_key(raw.select(*CLAIM_COLUMNS), "claim_id", CLAIM_VERSION_ORDER) if latest is None else latest
+    latest = latest_per_key(raw.select(*CLAIM_COLUMNS), "claim_id", CLAIM_VERSION_ORDER)
     return rule_valid_rows(latest, FULL_RULES).select(*CLAIM_COLUMNS)
 
 
-def quarantine_claims(raw: DataFrame, latest: DataFrame | None = None) -> DataFrame:
+def quarantine_claims(raw: DataFrame) -> DataFrame:
     """Older versions plus newest versions failing FULL, one reason each."""
-    raw = raw.select(*CLAIM_COLUMNS)
-    latest = latest_per_key(raw, "claim_id", CLAIM_VERSION_ORDER) if latest is None else latest
-    older = older_versions(raw, latest).withColumn("error_reason", F.lit(OLDER_DUPLICATE_RECORD))
-    failing = rule_rejects(latest, FULL_RULES).select(*REJECT_COLUMNS)
-    return older.select(*REJECT_COLUMNS).unionByName(failing)
+    marked = mark_older(raw.select(*CLAIM_COLUMNS), ["claim_id"], CLAIM_VERSION_ORDER)
+    reason = F.when(F.col("is_older"), OLDER_DUPLICATE_RECORD).otherwise(first_reason(FULL_RULES))
+    return marked.filter(F.col("is_older") | fails_any(FULL_RULES)).withColumn("error_reason", reason).select(*REJECT_COLUMNS)
 
 
 def full_build_counts(raw: DataFrame) -> DataFrame:
@@ -114,27 +112,22 @@ def strict_normalize(raw: DataFrame) -> DataFrame:
     )
 
 
-def strict_split(raw: DataFrame, group_cols: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
-    """(accepted, rejected) of the strict validator.
+def strict_judged(raw: DataFrame, group_cols: tuple[str, ...] = ()) -> DataFrame:
+    """Every row as the strict validator sees it, with ``error_reason``: NULL for accepted claims.
 
     ``group_cols`` validates each group separately (for example one landed file
     at a time); the newest version is then chosen per group and claim id.
     """
     norm = standardize_claims(raw).withColumn("claim_amount", F.col("claim_amount").cast("double"))
-    cols = [*group_cols, *CLAIM_COLUMNS]
-    norm = norm.select(*cols)
-    if group_cols:
-        keyed = norm.withColumn("_key", F.struct(*[F.col(c) for c in group_cols], F.col("claim_id")))
-        latest = latest_per_key(keyed.drop(*group_cols, "claim_id"), "_key", CLAIM_VERSION_ORDER).select(
-            *[F.col(f"_key.{c}").alias(c) for c in (*group_cols, "claim_id")], *CLAIM_COLUMNS[1:]
-        ).select(*cols)
-    else:
-        latest = latest_per_key(norm, "claim_id", CLAIM_VERSION_ORDER)
-    accepted = latest.filter(passes_all(STRICT_RULES))
-    failing = latest.filter(fails_any(STRICT_RULES)).withColumn("error_reason", all_reasons(STRICT_RULES))
-    older = older_versions(norm, latest).withColumn("error_reason", F.lit(OLDER_DUPLICATE_RECORD))
-    rejected = failing.unionByName(older.select(*cols, "error_reason"))
-    return accepted, rejected
+    marked = mark_older(norm.select(*group_cols, *CLAIM_COLUMNS), [*group_cols, "claim_id"], CLAIM_VERSION_ORDER)
+    reason = F.when(F.col("is_older"), OLDER_DUPLICATE_RECORD).otherwise(all_reasons(STRICT_RULES))
+    return marked.withColumn("error_reason", reason).drop("is_older")
+
+
+def strict_split(raw: DataFrame, group_cols: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """(accepted, rejected) of the strict validator; see ``strict_judged``."""
+    judged = strict_judged(raw, group_cols)
+    return judged.filter("error_reason IS NULL").drop("error_reason"), judged.filter("error_reason IS NOT NULL")
 
 
 def strict_valid_claims(raw: DataFrame) -> DataFrame:

@@ -10,9 +10,10 @@ is exactly "descending, NULLs last" for every ordering column.
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimtide.functions.rules import OLDER_DUPLICATE_RECORD
@@ -40,16 +41,28 @@ def latest_per_key(df: DataFrame, key: str, order: Sequence[str], count_col: str
     )
 
 
-def older_versions(df: DataFrame, latest: DataFrame) -> DataFrame:
-    """Every row of ``df`` except one copy of its key's newest row."""
-    return bag_subtract(df, latest.select(*df.columns))
+def mark_older(df: DataFrame, keys: Sequence[str], order: Sequence[str], mark: str = "is_older") -> DataFrame:
+    """``df`` with a column ``mark``: false for one newest row of each key, as in ``latest_per_key``, else true.
+
+    The versions of a key are few, so ranking them costs one shuffle of the rows.  Rows with a NULL in ``keys`` can
+    be very many and would meet in one task; their newest is found by a combined aggregate and subtracted.
+    """
+    rest = [c for c in df.columns if c not in keys and c not in order]
+    newest_first = [F.col(c).desc_nulls_last() for c in (*order, *rest)]
+    missing = reduce(lambda a, b: a | b, (F.col(k).isNull() for k in keys))
+    ranked = df.filter(~missing).withColumn(mark, F.row_number().over(Window.partitionBy(*keys).orderBy(*newest_first)) > 1)
+    loose = df.filter(missing)
+    top = loose.groupBy(*keys).agg(F.max(F.struct(*order, *rest)).alias("_top"))
+    newest = top.select(*[F.col(c) if c in keys else F.col(f"_top.{c}").alias(c) for c in df.columns])
+    older = bag_subtract(loose, newest)
+    return ranked.unionByName(newest.withColumn(mark, F.lit(False))).unionByName(older.withColumn(mark, F.lit(True)))
 
 
 def latest_claim_versions(raw: DataFrame) -> DataFrame:
     return latest_per_key(raw, "claim_id", CLAIM_VERSION_ORDER)
 
 
-def older_claim_versions(raw: DataFrame, latest: DataFrame | None = None) -> DataFrame:
+def older_claim_versions(raw: DataFrame) -> DataFrame:
     """All raw claim rows but each claim's newest, marked as older duplicates."""
-    latest = latest_claim_versions(raw) if latest is None else latest
-    return older_versions(raw, latest).withColumn("error_reason", F.lit(OLDER_DUPLICATE_RECORD))
+    older = mark_older(raw, ["claim_id"], CLAIM_VERSION_ORDER).filter("is_older").drop("is_older")
+    return older.withColumn("error_reason", F.lit(OLDER_DUPLICATE_RECORD))

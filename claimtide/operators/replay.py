@@ -107,10 +107,10 @@ class KeyedReplay:
 
     # -- fixpoint ---------------------------------------------------------------
 
-    def _scan(self, failed: DataFrame) -> DataFrame:
-        """Events annotated under the assumption that ``failed`` batches fail."""
+    def _scan(self, failed: DataFrame, events: DataFrame) -> DataFrame:
+        """``events`` (all of some keys) annotated under the assumption that ``failed`` batches fail."""
         k = self.key
-        ev = self.events.join(failed.select("_bo", F.lit(True).alias("_failed")), "_bo", "left")
+        ev = events.join(failed.select("_bo", F.lit(True).alias("_failed")), "_bo", "left")
         by_key = Window.partitionBy(k).orderBy("_ord")
         before = by_key.rowsBetween(Window.unboundedPreceding, -1)
         upto = by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -145,8 +145,11 @@ class KeyedReplay:
             return self._failed
         spark = self.events.sparkSession
         assumed = spark.createDataFrame([], self.events.select("_bo").schema)
+        # Only a batch that holds a key twice can fail at it, so other keys need no search.
+        twice = self.events.filter("_second IS NOT NULL").select(self.key).distinct()
+        events = materialize(self.events.join(twice, self.key, "left_semi"), "replay-repeated-keys")
         while True:
-            flagged = materialize(self._scan(assumed).filter("_fail_here").select("_bo").distinct(), "replay-failed")
+            flagged = materialize(self._scan(assumed, events).filter("_fail_here").select("_bo").distinct(), "replay-failed")
             both = flagged.withColumn("_new", F.lit(True)).join(assumed.withColumn("_old", F.lit(True)), "_bo", "full")
             differ = both.filter(F.col("_new").isNull() | F.col("_old").isNull()).limit(1).count()
             assumed = flagged
@@ -161,7 +164,7 @@ class KeyedReplay:
     def scanned(self) -> DataFrame:
         """Events annotated with the settled failures (checkpointed once)."""
         if self._scanned is None:
-            self._scanned = materialize(self._scan(self.failed_batches()), "replay-scan")
+            self._scanned = materialize(self._scan(self.failed_batches(), self.events), "replay-scan")
         return self._scanned
 
     # -- results ----------------------------------------------------------------

@@ -71,7 +71,8 @@ def _mart_replay(spark: SparkSession, tables_dir: str) -> MartReplay:
     patients = stage_patients(read_table(spark, tables_dir, "raw_patients"))
     stg = _staged(raw)
     staging = StagingReplay(stg, batches)
-    return MartReplay(enrich_claims(stg, patients), staging, patients)
+    mart = materialize(enrich_claims(stg, patients), "full-build-mart")
+    return MartReplay(mart, staging, patients)
 
 
 def replay_mart(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -82,12 +82,8 @@ def refresh_tables(store: TableStore, raw_claims: DataFrame, raw_patients: DataF
     then reconcile: raw rows vs rows written to staging and quarantine."""
     raw_claims = raw_claims.select(*C.CLAIM_COLUMNS)
     raw_patients = raw_patients.select(*P.PATIENT_COLUMNS)
-    latest = C.latest_per_key(raw_claims, "claim_id", C.CLAIM_VERSION_ORDER).persist()
-    try:
-        store.replace("stg_claims", C.stage_claims(raw_claims, latest))
-        store.replace("rejected_claims", C.quarantine_claims(raw_claims, latest))
-    finally:
-        latest.unpersist()
+    store.replace("stg_claims", C.stage_claims(raw_claims))
+    store.replace("rejected_claims", C.quarantine_claims(raw_claims))
     store.replace("stg_patients", P.stage_patients(raw_patients))
     store.replace("rejected_patients", P.rejected_patients(raw_patients))
     mart = M.enrich_claims(store.read("stg_claims"), store.read("stg_patients"))

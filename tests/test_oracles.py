@@ -28,6 +28,7 @@ CASES = {
         "batch_touched_claims", "merge_first_batch_staging", "merge_first_batch_rejects",
         "merge_first_batch_mart", "retry_first_batch_rejects",
     ],
+    "history": ["claim_history", "month_end_claims"],
     "landing": [
         "select_batch_files", "landing_file_status", "landing_typed_rows", "landing_lenient_rows",
         "landing_coerced_rows", "landing_file_runs", "strict_landing_validation",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimtide.functions.timeutil import utc_timestamp, whole_seconds_between
@@ -62,13 +62,17 @@ def run_monitoring(audit: DataFrame) -> DataFrame:
     )
 
 
-def run_alerts(monitoring: DataFrame, as_of: dt.datetime | str) -> DataFrame:
-    """Failures started in the last 24 hours and runs stuck over 15 minutes,
-    newest start first.  Both tests use the start time."""
-    now = utc_timestamp(as_of)
+def needs_attention(now: Column) -> Column:
+    """Whether a run failed in the last 24 hours before ``now`` or is stuck for over 15 minutes; both tests use the start time."""
     failed = (F.col("run_status") == "FAILED") & (F.col("start_time") >= now - F.expr(FAILED_LOOKBACK))
     stuck = (F.col("run_status") == "STARTED") & (F.col("start_time") < now - F.expr(STUCK_AFTER))
-    return monitoring.filter(failed | stuck).select(*ALERT_COLUMNS).orderBy(F.col("start_time").desc())
+    return failed | stuck
+
+
+def run_alerts(monitoring: DataFrame, as_of: dt.datetime | str) -> DataFrame:
+    """Runs that need attention at ``as_of``, newest start first."""
+    alerted = monitoring.filter(needs_attention(utc_timestamp(as_of)))
+    return alerted.select(*ALERT_COLUMNS).orderBy(F.col("start_time").desc())
 
 
 def run_health_summary(monitoring: DataFrame) -> DataFrame:

@@ -106,6 +106,26 @@ def dq_suite(stg: DataFrame, mart: DataFrame) -> DataFrame:
     )
 
 
+def failed_check_rows(stg: DataFrame, mart: DataFrame) -> DataFrame:
+    """The staging rows behind each check: ``test_name`` and the row, once for every check that it fails.
+
+    What a claim id alone decides, a repeated or missing id, is settled once per id; only failing ids are joined back.
+    """
+    known = mart.select("claim_id").filter(F.col("claim_id").isNotNull()).distinct().withColumn("_known", F.lit(True))
+    per_id = stg.groupBy("claim_id").agg(F.count(F.lit(1)).alias("_n")).join(known, "claim_id", "left")
+    bad = per_id.select(F.col("claim_id").alias("_k"), (F.col("_n") > 1).alias("_repeated"), F.col("_known").isNull().alias("_missing"))
+    rows = stg.join(bad.filter("_repeated or _missing"), F.col("claim_id").eqNullSafe(F.col("_k")), "left")
+    failed = {
+        DUPLICATE_CLAIM_IDS: F.col("_repeated"),
+        INVALID_CLAIM_STATUS: _invalid_status(),
+        NULL_REQUIRED_FIELDS: _null_required(),
+        NEGATIVE_CLAIM_AMOUNT: F.col("claim_amount") < 0,
+        STAGING_CLAIM_MISSING_FROM_MART: F.col("_missing"),
+    }
+    tests = F.array_compact(F.array(*[F.when(is_bad, F.lit(name)) for name, is_bad in failed.items()]))
+    return rows.select(F.explode(tests).alias("test_name"), *stg.columns)
+
+
 def dq_check_rows(suite: DataFrame, run_id: str, check_time: dt.datetime | str) -> DataFrame:
     """History rows for one run: PASS when the count is 0, else FAIL."""
     return suite.select(

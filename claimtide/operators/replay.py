@@ -35,10 +35,11 @@ from typing import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimtide.functions.rules import INCREMENTAL_RULES, fails_any, first_reason
+from claimtide.functions.rules import INCREMENTAL_RULES, OLDER_DUPLICATE_RECORD, fails_any, first_reason
 from claimtide.functions.text import ACCEPTED_STATUSES
 from claimtide.operators import audit as A
 from claimtide.operators.claims import CLAIM_COLUMNS, REJECT_COLUMNS, incremental_rule_valid_rows
+from claimtide.operators.dedup import CLAIM_VERSION_ORDER
 from claimtide.operators.joins import salted_join
 from claimtide.operators.mart import MART_COLUMNS
 from claimtide.operators.merge import top_two
@@ -232,11 +233,16 @@ class StagingReplay(KeyedReplay):
     """Staging after every landed batch: valid rows upserted, newer wins.
 
     ``batches`` holds the landed rows with ``batch_file`` and ``landed_at``.
+    With ``newest_only`` a batch that repeats a claim id counts with the newest
+    of its valid rows alone, so that no merge is ambiguous.
     """
 
-    def __init__(self, stored: DataFrame, batches: DataFrame, max_rounds: int | None = None):
+    def __init__(self, stored: DataFrame, batches: DataFrame, max_rounds: int | None = None, newest_only: bool = False):
         self.batches = landing_order(batches)
         valid = incremental_rule_valid_rows(self.batches).select("_bo", *CLAIM_COLUMNS)
+        if newest_only:
+            newest = valid.groupBy("_bo", KEY).agg(F.max(F.struct(*CLAIM_VERSION_ORDER)).alias("_row"))
+            valid = newest.select("_bo", KEY, "_row.*")
         super().__init__(stored, valid, CLAIM_COLUMNS, max_rounds=max_rounds)
 
     def final_staging(self) -> DataFrame:
@@ -248,8 +254,13 @@ class StagingReplay(KeyedReplay):
 
 
 def replay_rejects(stored: DataFrame, ok_batches: DataFrame, null_safe: bool = False) -> DataFrame:
-    """Quarantine after appending each successful batch's failing rows in
-    landing order, skipping rows whose (claim_id, updated_at) is already
+    """Quarantine after appending each successful batch's failing rows; see ``added_rejects``."""
+    return stored.select(*REJECT_COLUMNS).unionByName(added_rejects(stored, ok_batches, null_safe).drop("_bo"))
+
+
+def added_rejects(stored: DataFrame, ok_batches: DataFrame, null_safe: bool = False) -> DataFrame:
+    """The failing rows that each successful batch adds to the quarantine, with
+    ``_bo``, in landing order and without rows whose (claim_id, updated_at) is already
     stored.  With plain equality NULL parts never match, so such rows are
     always added; ``null_safe=True`` instead skips a row with a NULL part when
     an identical row is already stored, which makes re-applying idempotent.
@@ -257,21 +268,32 @@ def replay_rejects(stored: DataFrame, ok_batches: DataFrame, null_safe: bool = F
     only the earliest one's rows are added."""
     rej = ok_batches.filter(fails_any(INCREMENTAL_RULES)).withColumn("error_reason", first_reason(INCREMENTAL_RULES))
     has_null = F.col(KEY).isNull() | F.col(VERSION).isNull()
-    partial = rej.filter(has_null).select(*REJECT_COLUMNS)
+    partial = rej.filter(has_null).select("_bo", *REJECT_COLUMNS)
     if null_safe:
         # A row with a NULL part is skipped when an identical row is stored -
         # by the table before the batches or by an earlier batch - so only
         # the earliest batch's copies of such a row are added.
-        with_bo = rej.filter(has_null).select("_bo", *REJECT_COLUMNS)
-        first_copy = with_bo.groupBy(*REJECT_COLUMNS).agg(F.min("_bo").alias("_first"))
-        partial = _null_safe_join(with_bo, first_copy, REJECT_COLUMNS, "left_semi", also=("_bo", "_first"))
-        partial = _null_safe_join(partial.select(*REJECT_COLUMNS), stored.filter(has_null), REJECT_COLUMNS, "left_anti")
+        first_copy = partial.groupBy(*REJECT_COLUMNS).agg(F.min("_bo").alias("_first"))
+        partial = _null_safe_join(partial, first_copy, REJECT_COLUMNS, "left_semi", also=("_bo", "_first"))
+        partial = _null_safe_join(partial, stored.filter(has_null), REJECT_COLUMNS, "left_anti")
     complete = rej.filter(~has_null)
     first = complete.groupBy(KEY, VERSION).agg(F.min("_bo").alias("_bo"))
     earliest = complete.join(first, [KEY, VERSION, "_bo"], "left_semi")
     present = stored.select(KEY, VERSION).filter(F.col(KEY).isNotNull() & F.col(VERSION).isNotNull())
-    added = earliest.join(present, [KEY, VERSION], "left_anti").select(*REJECT_COLUMNS)
-    return stored.select(*REJECT_COLUMNS).unionByName(added).unionByName(partial)
+    return earliest.join(present, [KEY, VERSION], "left_anti").select("_bo", *REJECT_COLUMNS).unionByName(partial)
+
+
+def open_rejects(rejects: DataFrame, staging: DataFrame) -> DataFrame:
+    """Quarantined rows that no strictly newer staged version of their claim has corrected; superseded versions are left out.
+
+    A claim's newest staged time answers the question for all its rejects.  Rows without an id or a
+    time can't be corrected, so they are not joined, and many of them don't meet in one task.
+    """
+    failed = rejects.filter(~F.col("error_reason").eqNullSafe(F.lit(OLDER_DUPLICATE_RECORD)))
+    complete = F.col(KEY).isNotNull() & F.col(VERSION).isNotNull()
+    newest = staging.filter(complete).groupBy(F.col(KEY).alias("_k")).agg(F.max(VERSION).alias("_newest"))
+    still = failed.filter(complete).join(newest, (F.col(KEY) == F.col("_k")) & (F.col("_newest") > F.col(VERSION)), "left_anti")
+    return still.unionByName(failed.filter(~complete)).select(*REJECT_COLUMNS)
 
 
 def _null_safe_join(
@@ -474,6 +496,19 @@ def replay_audit(
     )
 
 
+def table_sizes(staging: StagingReplay, mart: MartReplay, rejected: DataFrame, added: DataFrame, batches: DataFrame) -> DataFrame:
+    """Rows of staging, quarantine and mart right after each of ``batches`` (``_bo``), as running sums of the rows added.
+
+    ``rejected`` is the quarantine before the first batch, ``added`` the result of ``added_rejects``.
+    """
+    names = ("staged_rows", "quarantined_rows", "mart_rows")
+    grown = (staging.scanned().filter("_is_creation").select("_bo", "_n"), added.select("_bo", F.lit(1).alias("_n")), mart.scanned().filter("_is_creation").select("_bo", "_n"))
+    before = (staging.stored.count(), rejected.count(), mart.stored.count())
+    parts = [df.select("_bo", *[(F.col("_n") if c == name else F.lit(0)).cast("long").alias(c) for c in names]) for name, df in zip(names, grown)]
+    totals = running_totals(parts[0].unionByName(parts[1]).unionByName(parts[2]), batches, names)
+    return totals.select("_bo", *[(F.col(c) + F.lit(n)).alias(c) for c, n in zip(names, before)])
+
+
 def merge_conflicts(replay: KeyedReplay) -> DataFrame:
     """Per failing batch, the keys whose stored row two or more of the batch's
     rows were newer than: key, the smallest stored version at that point, and

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimtide.operators import claims as C
+from claimtide.operators import quality as Q
+from claimtide.operators import replay as R
 from claimtide.operators.bags import bag_subtract
 from claimtide.operators.mart import enrich_claims
 from claimtide.operators.patients import stage_patients
@@ -49,6 +51,20 @@ def replay_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _replay_rejects(C.quarantine_claims(raw), replay.ok_batches())
 
 
+def open_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined claims that no newer valid version has corrected after all landed batches."""
+    raw, _ = _inputs(spark, tables_dir)
+    replay = staging_replay(spark, tables_dir)
+    return R.open_rejects(_replay_rejects(C.quarantine_claims(raw), replay.ok_batches()), replay.final_staging())
+
+
+def failed_check_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The staged claims behind each failing quality check once all landed batches are applied."""
+    mart_replay = _mart_replay(spark, tables_dir)
+    staged = materialize(mart_replay.staging.final_staging(), "replayed-staging")
+    return Q.failed_check_rows(staged, mart_replay.final_rows())
+
+
 def rebuild_replay_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Claims where the replayed staging disagrees with a full rebuild over
     raw and landed rows together."""

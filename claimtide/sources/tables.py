@@ -119,6 +119,15 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._written: dict[str, list[int]] = {}
+        #: A name under which ``replace`` notes each version before writing it, for runs that must know theirs again after a crash.
+        self.writer: str | None = None
+
+    def newer_versions(self, name: str, than: int | None, writer: str) -> tuple[list[int], list[int]]:
+        """Complete versions of ``name`` after ``than``: those that ``writer`` wrote and those of others."""
+        noted = set(list_dir(self.spark, os.path.join(self.root, "_writers", writer)))
+        newer = [v for v in self._versions(name) if v > (than or 0)]
+        return [v for v in newer if f"{name}-{v}" in noted], [v for v in newer if f"{name}-{v}" not in noted]
 
     def _versions(self, name: str) -> list[int]:
         base = os.path.join(self.root, name)
@@ -177,6 +186,10 @@ class TableStore:
         sorted by ``sort_within`` inside each file for min/max skipping.
         """
         v = self._next_version(name)
+        self._written.setdefault(name, []).append(v)
+        if self.writer:
+            fs, note = _hadoop_fs(self.spark, os.path.join(self.root, "_writers", self.writer, f"{name}-{v}"))
+            fs.create(note, True).close()
         out = df
         if partition_by:
             # Rebalance by the partition columns: adaptive execution coalesces
@@ -190,6 +203,33 @@ class TableStore:
         writer.parquet(self.path(name, v))
         return v
 
+    def purge(self, name: str, keep: Sequence[int | None] = ()) -> int:
+        """Delete the earlier versions of ``name`` that this store object wrote; returns how many data files went.
+
+        The newest complete version stays, and so do those in ``keep``, which an unfinished run may start from again.
+        Versions that other runs wrote are not touched.  A version loses its marker before its files, so one that
+        is half deleted is never read.
+        """
+        current, removed = self.version(name), 0
+        for v in [v for v in self._written.get(name, []) if current is not None and v < current and v not in keep]:
+            fs, path = _hadoop_fs(self.spark, self.path(name, v))
+            removed += self._data_files(self.path(name, v))
+            fs.delete(_hadoop_fs(self.spark, os.path.join(self.path(name, v), "_SUCCESS"))[1], False)
+            fs.delete(path, True)
+            self._written[name].remove(v)
+        return removed
+
+    def unused_files(self, name: str) -> int:
+        """Data files stored for ``name`` that its current version does not use."""
+        versions = [c for c in list_dir(self.spark, os.path.join(self.root, name)) if c != f"v={self.version(name)}"]
+        return sum(self._data_files(os.path.join(self.root, name, c)) for c in versions)
+
+    def _data_files(self, path: str) -> int:
+        if not exists(self.spark, path):
+            return 0
+        fs, jpath = _hadoop_fs(self.spark, path)
+        return fs.getContentSummary(jpath).getFileCount() - exists(self.spark, os.path.join(path, "_SUCCESS"))
+
     def append_control(self, name: str, df: DataFrame, time_col: str, required: Sequence[str]) -> None:
         """Append rows to an append-only control table partitioned by the UTC
         day of ``time_col``; a NULL in a ``required`` column fails the write."""

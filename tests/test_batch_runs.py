@@ -18,18 +18,19 @@ from claimtide.plans import batch_runs, replay, runs
 from claimtide.sources.tables import TableStore, read_table
 from tests import bruteforce
 from tests.compare import _norm_value, assert_same_bag, rows_of_spark
-from tests.test_replay_reports import history, made_up, normal
+from tests.test_replay_reports import made_up, normal, plain_history
 from tests.test_replay_scenario import PATIENTS, RAW, UTC
 
-__all__ = ["history", "made_up"]
+__all__ = ["made_up"]
 
 HEADER = "claim_id,patient_id,claim_amount,claim_status,claim_date,updated_at"
 
 
-@pytest.fixture(scope="module")
-def applied(spark, history):
+@pytest.fixture(scope="module", params=["made up", "sf0.001"])
+def applied(request, spark):
     """Folder, and the tables and runs that applying every batch in turn gives."""
-    folder, staged, mart, patients, batches = history
+    folder = request.getfixturevalue("made_up") if request.param == "made up" else os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+    folder, staged, mart, patients, batches = plain_history(spark, folder)
     rejected = [r.asDict() for r in C.quarantine_claims(read_table(spark, folder, "raw_claims")).collect()]
     S, R, M, refused, _ = bruteforce.replay_with_mart(staged, rejected, mart, patients, batches)
     return folder, S, R, M, refused, batches, bruteforce.replay_runs(staged, rejected, mart, patients, batches)
@@ -131,24 +132,32 @@ def loaded(lines: list[str]) -> list[dict] | None:
     return rows
 
 
-def test_every_file_is_applied_by_its_path(spark):
+def test_every_file_is_applied_by_its_path(spark, scratch_dir):
+    """All landed files and a refused one, made up for this test, which lands among them."""
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     plain = lambda df: [r.asDict() for r in df.collect()]
     raw = read_table(spark, folder, "raw_claims")
     members = stage_patients(read_table(spark, folder, "raw_patients"))
     S, R, M = plain(C.stage_claims(raw)), plain(C.quarantine_claims(raw)), plain(enrich_claims(C.stage_claims(raw), members))
     members, files = plain(members), defaultdict(list)
-    for r in read_table(spark, folder, "landing_lines").orderBy("landed_at", "file_path", "line_no").collect():
+    lines = read_table(spark, folder, "landing_lines")
+    landed_at = lines.agg(F.percentile_approx(F.unix_micros("landed_at"), 0.5).alias("us")).select(F.timestamp_micros("us").alias("landed_at"))
+    lines = lines.unionByName(landed_at.select(F.lit("late/x.txt").alias("file_path"), "landed_at", F.posexplode(F.array(F.lit(HEADER), F.lit("C1,P1,1.5,PAID,,"))).alias("n", "line")).selectExpr("file_path", "landed_at", "n + 1L AS line_no", "line"))
+    for r in lines.orderBy("landed_at", "file_path", "line_no").collect():
         files[r.file_path].append(r.line)
     want = []
-    for path, lines in files.items():
-        rows, status = loaded(lines), ("FAILED", "RAW_TABLE_LOAD")
+    for path, text in files.items():
+        rows, status = loaded(text), ("FAILED", "RAW_TABLE_LOAD")
         if rows is not None:
             status = bruteforce.replay_runs(S, R, M, members, [(path, rows)])[0][1:3]
             S, R, M, _, _ = bruteforce.replay_with_mart(S, R, M, members, [(path, rows)])
         want.append((path, path.rpartition("/")[2], *status, len(S), len(R), len(M)))
     assert any(w[3] == "RAW_TABLE_LOAD" for w in want)
-    assert_same_bag(rows_of_spark(batch_runs.apply_files_by_path(spark, folder)), want)
+    store = TableStore(spark, scratch_dir)
+    runs.refresh_tables(store, raw, read_table(spark, folder, "raw_patients"))
+    found = batch_runs.apply_files(store, lines, "file")
+    name = F.substring_index("file_path", "/", -1)
+    assert_same_bag(rows_of_spark(found.select("file_path", name, "run_status", "error_step", "staged_rows", "quarantined_rows", "mart_rows")), want)
 
 
 def test_one_file_is_applied_by_its_path(spark, scratch_dir):

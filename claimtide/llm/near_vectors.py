@@ -116,7 +116,7 @@ def _block_links(cosine: float):
         ids, side = block.column("vec_id").to_numpy(), block.column("side").to_numpy()
         points = np.frombuffer(b"".join(block.column("unit").to_pylist()), float).reshape(len(ids), -1)
         trees = [grow(points, np.flatnonzero(side == s), 2.0) for s in np.unique(side)]
-        pairs = list(near_pairs(points, trees[0], trees[-1], cosine)) if len(trees) == 2 or not side.any() else []
+        pairs = list(near_pairs(points, trees[0], trees[-1], cosine)) if len(trees) == 2 or block.column("alone")[0].as_py() else []
         i, j = (np.concatenate([p[k] for p in pairs] or [np.zeros(0, int)]) for k in (0, 1))
         links = np.bincount(i, minlength=len(ids)) + np.bincount(j, minlength=len(ids))
         root, before = np.arange(len(ids)), None
@@ -131,19 +131,8 @@ def _block_links(cosine: float):
     return run
 
 
-def near_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
-    """Link the rows of ``vectors`` (vec_id, embedding; other columns are ignored) with a cosine of at least ``cosine``.
-
-    One row per row: ``vec_id``, ``n_links`` (others linked directly), ``component_id``
-    (smallest vec_id reachable) and ``kept`` (the row stands for its component).
-    Vectors that are null, empty, zero, not finite or not of the commonest length
-    link with nothing.  Rows that repeat a vec_id are vectors of their own in
-    ``n_links``; rows without a vec_id come back alone.
-    """
-    vectors = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
-    widths = vectors.groupBy(F.size("embedding").alias("width")).count().where("width > 0").orderBy(F.desc("count"), "width").first()
-    usable = vectors.where((F.size("embedding") == (widths.width if widths else 0)) & F.col("vec_id").isNotNull())
-
+def _links(usable: DataFrame, cosine: float) -> DataFrame:
+    """Links found between vectors of one length, added up by block: ``vec_id``, ``links`` and ``root``, a linked vec_id."""
     sample, _ = _unit(pa.array([r.embedding for r in usable.orderBy(F.xxhash64("vec_id")).limit(SAMPLE).collect()], pa.list_(pa.float64())))
     level, centres = 2.0, sample[:1]
     while len(sample) and level > 0.5 and (parts := net(sample, level / 2, CELLS)) is not None:
@@ -169,8 +158,25 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     own = dealt.join(F.broadcast(plan), "cell").withColumn("own", F.struct("cell", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int").alias("block")))
     other = F.flatten(F.transform("partners", lambda p: F.transform(F.sequence(F.lit(0), p["blocks"] - 1), lambda b: F.struct(p["cell"].alias("cell"), b.alias("block")))))
     met = own.select("vec_id", "unit", "own", F.explode(other).alias("other"))
-    met = met.select("vec_id", "unit", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), (F.col("own") > F.col("other")).cast("int").alias("side"))
-    found = materialize(met.groupBy("low", "high").applyInArrow(_block_links(cosine), "vec_id long, links long, root long"), "vector-links")
+    met = met.select("vec_id", "unit", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), (F.col("own") > F.col("other")).cast("int").alias("side"), (F.col("own") == F.col("other")).alias("alone"))
+    return materialize(met.groupBy("low", "high").applyInArrow(_block_links(cosine), "vec_id long, links long, root long"), "vector-links")
+
+
+def near_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
+    """Link the rows of ``vectors`` (vec_id, embedding; other columns are ignored) with a cosine of at least ``cosine``.
+
+    One row per row: ``vec_id``, ``n_links`` (others linked directly), ``component_id``
+    (smallest vec_id reachable) and ``kept`` (the row stands for its component).
+    Vectors are compared with those of their length.  Null, empty, zero and not finite ones
+    link with nothing.  Rows that repeat a vec_id are vectors of their own in
+    ``n_links``; rows without a vec_id come back alone.
+    """
+    vectors = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
+    # One search for each length, that is for each model that vectors come from.
+    lengths = vectors.where("vec_id is not null").groupBy(F.size("embedding").alias("n")).count().where("n > 0 and count > 1").orderBy("n").collect()
+    found = vectors.sparkSession.createDataFrame([], "vec_id long, links long, root long")
+    for length in lengths:
+        found = found.union(_links(vectors.where((F.size("embedding") == length.n) & F.col("vec_id").isNotNull()), cosine))
 
     named = connected_components(found.select(F.col("vec_id").alias("a"), F.col("root").alias("b"))).withColumnRenamed("id", "vec_id")
     counted = found.groupBy("vec_id").agg(F.sum("links").alias("n_links"))

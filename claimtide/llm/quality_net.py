@@ -43,7 +43,8 @@ class QualityNet:
 
 
 def _inputs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Bytes, repetition (0 to 1) at each first byte of a word, and starts of the texts."""
+    """What each position sees: the bytes from it on (one row per tap, 0 past the end of its text) and repetition
+    (0 to 1, at each first byte of a word); and the starts of the texts."""
     buf, starts = text_bytes(texts)
     words = Words(texts)
     same = np.zeros(len(words.hash), bool)
@@ -53,7 +54,13 @@ def _inputs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     run = at - np.maximum.accumulate(np.where(same, 0, at))
     repeated = np.zeros(len(buf), np.float32)
     repeated[words.start] = np.minimum(run, _REPEATS) / _REPEATS
-    return buf, repeated, starts
+    seen = np.zeros((WIDTH, len(buf)), np.uint8)
+    for t in range(WIDTH):
+        seen[t, : max(len(buf) - t, 0)] = buf[t:]
+        for back in range(1, t + 1):
+            at_end = starts[1:] - back
+            seen[t, at_end[at_end >= starts[:-1]]] = 0
+    return seen, repeated, starts
 
 
 def _halves(starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -64,11 +71,11 @@ def _halves(starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts[owner] + (np.arange(first[-1]) - first[owner]) * HALF, first
 
 
-def _responses(net: QualityNet, buf: np.ndarray, repeated: np.ndarray, halves: np.ndarray, where: bool) -> tuple[np.ndarray, np.ndarray | None]:
+def _responses(net: QualityNet, seen: np.ndarray, repeated: np.ndarray, halves: np.ndarray, where: bool) -> tuple[np.ndarray, np.ndarray | None]:
     """Highest response of each filter in each half chunk and, if asked for, its position."""
     tables = (net.bytes_in @ net.taps).astype(np.float32)
     repeats, bias = net.repeats.astype(np.float32), net.bias.astype(np.float32)
-    padded = np.concatenate([buf, np.zeros(WIDTH, np.uint8)])
+    size = seen.shape[1]
     top = np.empty((len(halves), FILTERS), np.float32)
     place = np.empty((len(halves), FILTERS), np.int64) if where else None
     at = 0
@@ -76,14 +83,14 @@ def _responses(net: QualityNet, buf: np.ndarray, repeated: np.ndarray, halves: n
         to = max(at + 1, int(np.searchsorted(halves, halves[at] + SLICE, "right")) - 1)
         if halves[-1] - halves[at] < SLICE:
             to = len(halves)
-        a, b = int(halves[at]), int(halves[to]) if to < len(halves) else len(buf)
+        a, b = int(halves[at]), int(halves[to]) if to < len(halves) else size
         z = repeated[a:b, None] * repeats + bias
         for t in range(WIDTH):
-            z += tables[t].take(padded[a + t : b + t], axis=0)
+            z += tables[t].take(seen[t, a:b], axis=0)
         top[at:to] = np.maximum.reduceat(z, halves[at:to] - a, axis=0)
         if where:
             for k in range(at, to):
-                end = int(halves[k + 1]) if k + 1 < len(halves) else len(buf)
+                end = int(halves[k + 1]) if k + 1 < len(halves) else size
                 place[k] = halves[k] + z[halves[k] - a : end - a].argmax(axis=0)
         at = to
     return top, place
@@ -106,10 +113,10 @@ def _pooled(top: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 
 
 def probabilities(net: QualityNet, texts: pa.Array) -> np.ndarray:
-    buf, repeated, starts = _inputs(texts)
+    seen, repeated, starts = _inputs(texts)
     halves, first = _halves(starts)
-    mean, most, _, _ = _pooled(_responses(net, buf, repeated, halves, False)[0], first) if len(halves) else (np.zeros((len(texts), FILTERS)),) * 4
-    z = np.hstack([mean, most, np.ones((len(texts), 1))]) @ net.out
+    mean, most, _, _ = _pooled(_responses(net, seen, repeated, halves, False)[0], first) if len(halves) else (np.zeros((len(texts), FILTERS)),) * 4
+    z = (np.hstack([mean, most, np.ones((len(texts), 1))]) * net.out).sum(axis=1)
     return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
 
 
@@ -128,11 +135,11 @@ def train(texts: list[str], labels: list[int], steps: int = 250, batch: int = 48
         order = rng.permutation(len(y))
         for at in range(0, len(y), batch):
             chosen = order[at : at + batch]
-            buf, repeated, starts = _inputs(pa.array([texts[i] for i in chosen], pa.large_string()))
+            seen, repeated, starts = _inputs(pa.array([texts[i] for i in chosen], pa.large_string()))
             halves, first = _halves(starts)
             if not len(halves):
                 continue
-            top, place = _responses(net, buf, repeated, halves, True)
+            top, place = _responses(net, seen, repeated, halves, True)
             mean, most, source, chunk = _pooled(top, first)
             x = np.hstack([mean, most, np.ones((len(chosen), 1))])
             p = 1 / (1 + np.exp(-np.clip(x @ net.out, -30, 30)))
@@ -142,12 +149,11 @@ def train(texts: list[str], labels: list[int], steps: int = 250, batch: int = 48
             back = error[owner, None] * (net.out[:FILTERS] / counts[owner, None] + net.out[FILTERS:-1] * (chunk == most[owner]))
             back = np.where(chunk > 0, back, 0)
             spot = np.take_along_axis(place, source, axis=0)
-            padded = np.concatenate([buf, np.zeros(WIDTH, np.uint8)])
             grads = [np.zeros_like(q) for q in net.parts()]
             grads[2][:], grads[3][:], grads[4][:] = (back * repeated[spot]).sum(0), back.sum(0), x.T @ error + 1e-4 * net.out
             for t in range(WIDTH):
                 table = np.zeros((256, FILTERS))
-                np.add.at(table, (padded[spot + t], np.arange(FILTERS)[None, :]), back)
+                np.add.at(table, (seen[t, spot], np.arange(FILTERS)[None, :]), back)
                 grads[0] += table @ net.taps[t].T
                 grads[1][t] = net.bytes_in.T @ table
             step += 1

@@ -39,6 +39,7 @@ from claimtide.operators import reconcile as R
 from claimtide.operators.monitoring import run_monitoring
 from claimtide.plans.batches import first_batch, incoming
 from claimtide.plans.mart import MART_CLUSTER, MART_PARTITION
+from claimtide.sources import landing as L
 from claimtide.sources.tables import TableStore, new_run_dir, read_table
 
 Clock = Callable[[], dt.datetime]
@@ -87,6 +88,17 @@ def refresh_tables(store: TableStore, raw_claims: DataFrame, raw_patients: DataF
     }
 
 
+def load_full_extract(store: TableStore, path: str) -> DataFrame:
+    """Replace ``raw_claims`` by the claims in the CSV file at ``path`` and return the staged claims of a full build.
+
+    The file loads as a whole or not at all: a line that does not fit leaves the table as it was.  Many tasks share
+    the file, so it can be larger than a worker.
+    """
+    store.replace("raw_claims", L.strict_rows(L.read_large_file(store.spark, path)))
+    store.replace("stg_claims", C.stage_claims(store.read("raw_claims")))
+    return store.read("stg_claims")
+
+
 # --- audited batch run --------------------------------------------------------
 
 

@@ -36,7 +36,8 @@ JOBS: dict[str, Job] = {
         landing.landing_file_runs, landing.strict_landing_validation, replay.replay_staging, replay.replay_rejects,
         replay.rebuild_replay_differences, replay.replay_mart, replay.replay_run_audit,
         replay.staging_merge_conflicts, replay.mart_merge_conflicts, replay.mart_replay_differences, runs.full_refresh, runs.apply_first_batch, export.export_validation_csv,
-        replay.open_rejects, replay.failed_check_rows, history.claim_history, history.month_end_claims,
+        replay.open_rejects, replay.failed_check_rows, replay.staging_change_log, replay.reconcile_landed_batches,
+        history.claim_history, history.month_end_claims,
         batch_runs.recover_failed_batches, batch_runs.apply_files_by_path, batch_runs.own_run_monitoring,
         batch_runs.purge_old_versions,
     )

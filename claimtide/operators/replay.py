@@ -509,6 +509,58 @@ def table_sizes(staging: StagingReplay, mart: MartReplay, rejected: DataFrame, a
     return totals.select("_bo", *[(F.col(c) + F.lit(n)).alias(c) for c, n in zip(names, before)])
 
 
+def staging_changes(staging: StagingReplay) -> DataFrame:
+    """Every staged row that a batch inserted or updated: ``_bo``, ``change_type``, the row after the change and ``_old``,
+    a struct of its columns before it (NULL for inserts).
+
+    A batch changes a claim's rows only if its newest version exceeds those of all batches before.  The rows that
+    an earlier such batch had reached then hold its values, the others still those they began with.
+    """
+    by_key = Window.partitionBy(KEY).orderBy("_ord")
+    records = staging.scanned().filter("_is_update AND (_rm_prev IS NULL OR _m1 > _rm_prev)")
+    records = records.select(F.col(KEY).alias("_k"), "_bo", "_m1", "_top", F.lag("_top").over(by_key).alias("_before"))
+    rows = staging.base_rows()
+    payload = CLAIM_COLUMNS[1:]
+    begun = F.struct(*[F.col(c) for c in payload])
+    reached = F.coalesce(F.col(f"_before.{VERSION}") > F.col(VERSION), F.lit(False))
+    old = F.when(reached, F.struct(*[F.col(f"_before.{c}") for c in payload])).otherwise(begun)
+    updates = rows.join(records, (F.col(KEY) == F.col("_k")) & (F.col("_m1") > F.col(VERSION))).select(
+        "_bo", F.lit("UPDATE").alias("change_type"), KEY, *[F.col(f"_top.{c}").alias(c) for c in payload], old.alias("_old")
+    )
+    inserts = rows.filter("_from IS NOT NULL").select(
+        F.col("_from").alias("_bo"), F.lit("INSERT").alias("change_type"), *CLAIM_COLUMNS, F.lit(None).cast(updates.schema["_old"].dataType).alias("_old")
+    )
+    return inserts.unionByName(updates)
+
+
+def reconcile_batches(staging: StagingReplay, mart: MartReplay, audit_counts: DataFrame) -> DataFrame:
+    """Per batch, what became of each of its rows, and how many loaded ones the mart lacked right after it.
+
+    ``audit_counts`` is ``batch_audit_counts`` of the landed rows.  An updating row counts once, however many
+    staged rows took its values.
+    """
+    loaded = staging_changes(staging).select("_bo", "change_type", KEY, VERSION)
+    updated = loaded.filter("change_type = 'UPDATE'").distinct()
+    loaded = materialize(loaded.filter("change_type = 'INSERT'").unionByName(updated), "loaded-rows")
+    in_mart = mart.rows_after(loaded.select(KEY, "_bo")).select("_bo", KEY, VERSION).distinct().withColumn("_there", F.lit(True))
+    count = lambda kind: F.count_if(F.col("change_type") == kind)
+    per_batch = loaded.join(in_mart, ["_bo", KEY, VERSION], "left").groupBy("_bo").agg(
+        count("INSERT").alias("_ins"), count("UPDATE").alias("_upd"), F.count_if(F.col("_there").isNull()).alias("_missing")
+    )
+    refused = staging.failed_batches().select("_bo", F.lit(True).alias("_refused"))
+    batches = staging.batches.select("_bo", "batch_file").distinct().join(per_batch, "_bo", "left").join(refused, "_bo", "left").join(audit_counts, "batch_file")
+    raw, valid, rejected = (F.col(f"{c}_record_count") for c in ("raw", "valid", "rejected"))
+    ins, upd = F.coalesce("_ins", F.lit(0)), F.coalesce("_upd", F.lit(0))
+    parts = {"inserted_rows": ins, "updated_rows": upd, "stale_rows": valid - ins - upd, "rejected_rows": rejected, "unclassified_rows": raw - valid - rejected}
+    return batches.select(
+        "batch_file",
+        raw.alias("raw_rows"),
+        *[F.when(F.col("_refused"), 0).otherwise(n).cast("long").alias(c) for c, n in parts.items()],
+        F.when(F.col("_refused"), raw).otherwise(0).cast("long").alias("refused_rows"),
+        F.coalesce("_missing", F.lit(0)).cast("long").alias("missing_from_mart"),
+    )
+
+
 def merge_conflicts(replay: KeyedReplay) -> DataFrame:
     """Per failing batch, the keys whose stored row two or more of the batch's
     rows were newer than: key, the smallest stored version at that point, and

@@ -65,6 +65,23 @@ def failed_check_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.failed_check_rows(staged, mart_replay.final_rows())
 
 
+def staging_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every change that landed batches made to staged claims, with the values before and after, in numbered batches."""
+    replay = staging_replay(spark, tables_dir)
+    places = replay.batches.select("_bo").distinct()
+    numbers = R.running_totals(places.withColumn("batch_no", F.lit(1)), places, ["batch_no"])
+    old = [F.col(f"_old.{c}").alias(f"old_{c}") for c in C.CLAIM_COLUMNS[1:]]
+    changes = R.staging_changes(replay).join(numbers, "_bo")
+    return changes.select("batch_no", F.col("_bo.batch_file").alias("batch_file"), "change_type", *C.CLAIM_COLUMNS, *old)
+
+
+def reconcile_landed_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What became of every row of every landed batch, down to the mart, to confirm that none got lost."""
+    mart_replay = _mart_replay(spark, tables_dir)
+    _, batches = _inputs(spark, tables_dir)
+    return R.reconcile_batches(mart_replay.staging, mart_replay, batch_audit_counts(batches))
+
+
 def rebuild_replay_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Claims where the replayed staging disagrees with a full rebuild over
     raw and landed rows together."""

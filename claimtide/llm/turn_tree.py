@@ -64,7 +64,8 @@ def name_prefixes(turns: DataFrame, turnless: DataFrame | None = None) -> DataFr
             known = known.union(more)
         cut = materialize(upper.join(known, ["conv_id", "depth"]), "tree-cut")
         same = ["depth", "node", "digest"]
-        names = cut.groupBy(*same).agg(F.min("conv_id").alias("name"))
+        # Written first, as a join that reads both sides from plain shuffles can split a beginning that very many share.
+        names = materialize(cut.groupBy(*same).agg(F.min("conv_id").alias("name")), "tree-shared")
         named.append(materialize(cut.join(names, same).select("conv_id", (F.col("depth") + size).alias("depth"), F.col("name").alias("node")), "tree-names"))
     known = named[0]
     for more in named[1:]:

@@ -260,10 +260,11 @@ def without_repeats(docs: DataFrame, passages: DataFrame) -> DataFrame:
 
     Other texts stay as they are, to the byte.  Documents of which no word is left go.
     """
+    name = max(docs.columns, key=len) + "_cuts"  # longer than any other name, so it is new
     spans = passages.where("repeats_earlier").groupBy("doc_id", "text_id").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("cut_spans"))
     spans = materialize(spans, "repeat-cuts").withColumnsRenamed({"doc_id": "of", "text_id": "of_text"})
     row = F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("row")
-    marked = docs.select(row).join(spans, (F.col("row.doc_id") == F.col("of")) & (F.xxhash64("row.text") == F.col("of_text")), "left").select("row.*", "cut_spans")
+    marked = docs.select(row).join(spans, (F.col("row.doc_id") == F.col("of")) & (F.xxhash64("row.text") == F.col("of_text")), "left").select("row.*", F.col("cut_spans").alias(name))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):

@@ -29,9 +29,6 @@ from claimtide.sources.tables import materialize
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
 
-#: Partial fillings that the search for one filling looks at before it settles for its incumbent.
-SEARCH_STEPS = 2000
-
 #: Pieces ranked in one group.
 RANKED_TOGETHER = 20_000
 
@@ -63,30 +60,46 @@ def tokenized_pieces(docs: DataFrame, ranks: str, capacity: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, piece int, start long, length long, ids_crc32 long")
 
 
+def reachable_sums(free: int, lengths: list[int], counts: dict[int, int]) -> list[int]:
+    """For each place in ``lengths``, the sums up to ``free`` that pieces from there on can fill, as bits of a number."""
+    sums, whole = [1], (1 << (free + 1)) - 1
+    for length in reversed(lengths):
+        reached, left, step = sums[-1], min(counts[length], free // length), 1
+        while left:
+            step = min(step, left)
+            reached |= (reached << (step * length)) & whole
+            left -= step
+            step *= 2
+        sums.append(reached)
+    return sums[::-1]
+
+
 def complete_bin(free: int, lengths: list[int], counts: dict[int, int]) -> list[int]:
-    """The undominated filling of ``free`` tokens that wastes least, from descending ``lengths`` with their ``counts``.
+    """The filling of ``free`` tokens that wastes least, from descending ``lengths`` with their ``counts``.
 
     Longer pieces are tried first, so the first filling is the best-fit one.  A
-    filling with room for one more piece is dominated and never kept; a branch
-    ends where even a full rest could not beat the incumbent.
+    branch ends where the least waste that the remaining pieces allow does not
+    beat the incumbent; a dominated filling, with room for one more piece, never does.
     """
-    best, least, steps = [], free + 1, 0
-    places = np.array([-x for x in lengths])
+    lengths = [x for x in lengths if x <= free]
+    sums = reachable_sums(free, lengths, counts)
+    waste = lambda left, at: left + 1 - (sums[at] & ((1 << (left + 1)) - 1)).bit_length()
+    best, least = [], free + 1
     stack = [(free, 0, ())]
-    while stack and least and steps < SEARCH_STEPS:
+    while stack:
         left, at, chosen = stack.pop()
-        steps += 1
-        at = max(at, int(np.searchsorted(places, -left)))
+        if waste(left, at) >= least:
+            continue
+        while at < len(lengths) and lengths[at] > left:
+            at += 1
         if at == len(lengths):
-            if left < least:
-                best, least = list(chosen), left
+            best, least = [x for x, n in chosen for _ in range(n)], left
             continue
         length = lengths[at]
-        used = chosen.count(length)
-        if at + 1 < len(lengths) or used >= counts[length]:
-            stack.append((left, at + 1, chosen))
-        if used < counts[length]:
-            stack.append((left - length, at, (*chosen, length)))
+        for n in range(min(counts[length], left // length) + 1):
+            rest = left - n * length
+            if waste(rest, at + 1) < least:
+                stack.append((rest, at + 1, (*chosen, (length, n)) if n else chosen))
     return best
 
 

@@ -36,6 +36,8 @@ BANDS, ROWS = 32, 5
 
 #: Elements (set members) of one block; a group of more than SPREAD_ELEMENTS is dealt to up to 16 blocks earlier.
 BLOCK_ELEMENTS, SPREAD_ELEMENTS = 1 << 20, 1 << 15
+#: Documents of one block; the table of what each two of two blocks share grows with the square.
+BLOCK_DOCUMENTS = 1500
 
 _EMPTY = np.uint64(2**64 - 1)
 
@@ -163,7 +165,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
     sized = materialize(clusters.join(full.select("doc_id", "n_shingles").distinct(), "doc_id"), "near-clusters")
     total = F.sum("n_shingles")
-    blocks = F.greatest(F.ceil(total / BLOCK_ELEMENTS), F.least(F.lit(16), F.ceil(total / SPREAD_ELEMENTS))).cast("int")
+    blocks = F.greatest(F.ceil(total / BLOCK_ELEMENTS), F.ceil(F.count(F.lit(1)) / BLOCK_DOCUMENTS), F.least(F.lit(16), F.ceil(total / SPREAD_ELEMENTS))).cast("int")
     blocks = materialize(sized.groupBy("cluster").agg(blocks.alias("blocks")), "near-blocks")
     members = sized.select("doc_id", "cluster").join(blocks, "cluster").join(docs, "doc_id")
     members = members.mapInArrow(_sets(shingle_words), "doc_id long, cluster long, blocks int, members binary")

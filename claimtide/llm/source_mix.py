@@ -61,13 +61,13 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: float = 2.0, seed: int = 0) -> DataFrame:
     """Decide how often the mix takes each document of ``docs`` (doc_id, text, source; other columns are ignored).
 
-    One row per row of ``docs``: ``doc_id``, ``source``, ``size`` in words,
+    One row per row of ``docs``: ``doc_id``, ``text_id`` (a hash of the text), ``source``, ``size`` in words,
     ``source_size``, ``target`` (words, of its source), ``times`` the document is taken and
     ``taken`` = size * times.  The last document of a sample is taken if that
     brings the source nearer to its target.  Null sources are one source.
     Documents without words are taken in whole passes and samples alike and count for nothing.
     """
-    sized = docs.select("doc_id", "source", word_count().alias("size"), text_weight().alias("quality"))
+    sized = docs.select("doc_id", F.xxhash64("text").alias("text_id"), "source", word_count().alias("size"), text_weight().alias("quality"))
     sized = materialize(sized, "mix-sizes")
     targets = materialize(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most), "mix-targets")
     slices = max(64, sized.count() // SLICE_ROWS)
@@ -80,7 +80,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     sums = sums.select("source", "slice", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("earlier"))
     sums = materialize(sums.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).drop("of"), "mix-slices")
 
-    inside = Window.partitionBy("source", "slice").orderBy("key", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("source", "slice").orderBy("key", "doc_id", "size", "text_id").rowsBetween(Window.unboundedPreceding, -1)
     drawn = drawn.withColumn("inside", F.coalesce(F.sum("size").over(inside), F.lit(0)))
     sums = sums.withColumnsRenamed({"source": "of", "slice": "part"})
     placed = drawn.join(sums, F.col("source").eqNullSafe(F.col("of")) & (F.col("slice") == F.col("part")))
@@ -88,4 +88,4 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     rest = F.col("target") - passes * F.col("source_size")
     sampled = F.col("earlier") + F.col("inside") + F.col("size") / 2 < rest
     times = (passes + sampled.cast("int")).cast("int")
-    return placed.select("doc_id", "source", "size", "source_size", "target", times.alias("times"), (F.col("size") * times).cast("long").alias("taken"))
+    return placed.select("doc_id", "text_id", "source", "size", "source_size", "target", times.alias("times"), (F.col("size") * times).cast("long").alias("taken"))

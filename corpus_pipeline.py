@@ -40,10 +40,16 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them; a document taken twice is two rows."""
-    times = materialize_result(lambda: mix_sources(docs).where("times > 0").select("doc_id", "times").dropDuplicates(["doc_id"]), "pipeline-times")
-    taken = docs.join(times, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "times")))
-    return taken.select(*docs.columns)
+    """Documents as often as the mix of sources takes them; a document taken twice is two rows.
+
+    Rows without a doc_id take part; rows alike in doc_id, text and source are taken equally often.
+    """
+    decided = lambda: mix_sources(docs).groupBy("doc_id", "text_id", "source").agg(F.max("times").alias("times")).where("times > 0")
+    times = materialize_result(decided, "pipeline-times").select(F.struct("*").alias("mixed"))
+    rows = docs.select(F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("row"))
+    same = [F.col(f"row.{c}").eqNullSafe(F.col(f"mixed.{c}")) for c in ("doc_id", "source")]
+    taken = rows.join(times, [*same, F.xxhash64("row.text") == F.col("mixed.text_id")])
+    return taken.select("row", F.explode(F.sequence(F.lit(1), "mixed.times"))).select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

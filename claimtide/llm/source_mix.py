@@ -3,8 +3,9 @@
 Every source gets a target in words.  As many whole passes over the source as
 fit into it are taken first; the rest is a sample after Efraimidis and Spirakis:
 each document draws an exponential key divided by its quality weight, and the
-documents with the smallest keys are taken until their sizes fill the rest.
-Keys are hashes of ids, so reruns agree.
+documents with the smallest keys are taken while their sizes fit into the rest.
+A few documents are then added or dropped, each time the one that brings the source
+nearest to its target, so that small sources meet theirs too.  Keys are hashes of ids, so reruns agree.
 
 A source is sorted in slices of the key range, whose sizes are summed first, so
 that a source that holds much of the corpus is sorted by many tasks.
@@ -25,6 +26,9 @@ DEBRIS = "#$%&*|<>{}[]=~^\\_@"
 #: Documents sorted together, on average.
 SLICE_ROWS = 10_000
 
+#: Documents added to or dropped from a source's sample to meet its target, at most.
+CORRECTIONS = 3
+
 
 def text_weight() -> Column:
     """Quality weight of ``text`` from 0.05 to 1: the share of characters other than debris, squared."""
@@ -58,16 +62,37 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
     return leveled.select("source", "source_size", F.least(limit, F.coalesce(shared * F.col("weight"), limit)).alias("target"))
 
 
-def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: float = 2.0, seed: int = 0) -> DataFrame:
+def _corrections(placed: DataFrame) -> DataFrame:
+    """Per source (as ``of``), the ``names`` of documents to add to or drop from its sample, picked one by one."""
+    free = F.max("target") - F.sum(F.col("size") * F.col("times"))
+    picked = placed.groupBy(F.col("source").alias("of")).agg(free.alias("free"), F.array().cast("array<bigint>").alias("names"))
+    change = F.when(F.col("sampled"), -F.col("size")).otherwise(F.col("size"))
+    for _ in range(CORRECTIONS):
+        picked = materialize(picked, "mix-corrections")
+        left = placed.join(picked, F.col("source").eqNullSafe(F.col("of"))).where(~F.array_contains("names", F.col("name")))
+        off = F.abs(F.col("free") - change)
+        best = left.where(off < F.abs("free")).groupBy(F.col("of").alias("best_of")).agg(F.min(F.struct(off.alias("off"), "key", "name", change.alias("change"))).alias("best"))
+        picked = picked.join(best, F.col("of").eqNullSafe(F.col("best_of")), "left")
+        names = F.when(F.col("best").isNull(), F.col("names")).otherwise(F.array_append("names", F.col("best.name")))
+        picked = picked.select("of", (F.col("free") - F.coalesce("best.change", F.lit(0))).alias("free"), names.alias("names"))
+    return picked.select("of", "names")
+
+
+def mix_sources(
+    docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: float = 2.0, seed: int = 0, quality: Column | None = None
+) -> DataFrame:
     """Decide how often the mix takes each document of ``docs`` (doc_id, text, source; other columns are ignored).
 
+    ``quality`` weighs documents, for example by a learned score in a column of ``docs``; values that are
+    null, not a number or below 0.05 count as 0.05.  By default it is ``text_weight``.
+
     One row per row of ``docs``: ``doc_id``, ``text_id`` (a hash of the text), ``source``, ``size`` in words,
     ``source_size``, ``target`` (words, of its source), ``times`` the document is taken and
-    ``taken`` = size * times.  The last document of a sample is taken if that
-    brings the source nearer to its target.  Null sources are one source.
+    ``taken`` = size * times.  Null sources are one source.
     Documents without words are taken in whole passes and samples alike and count for nothing.
     """
-    sized = docs.select("doc_id", F.xxhash64("text").alias("text_id"), "source", word_count().alias("size"), text_weight().alias("quality"))
+    weight = text_weight() if quality is None else F.greatest(F.coalesce(F.nanvl(quality.cast("double"), F.lit(0.05)), F.lit(0.05)), F.lit(0.05))
+    sized = docs.select("doc_id", F.xxhash64("text").alias("text_id"), "source", word_count().alias("size"), weight.alias("quality"))
     sized = materialize(sized, "mix-sizes")
     targets = materialize(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most), "mix-targets")
     slices = max(64, sized.count() // SLICE_ROWS)
@@ -86,6 +111,11 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     placed = drawn.join(sums, F.col("source").eqNullSafe(F.col("of")) & (F.col("slice") == F.col("part")))
     passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(1)
     rest = F.col("target") - passes * F.col("source_size")
-    sampled = F.col("earlier") + F.col("inside") + F.col("size") / 2 < rest
-    times = (passes + sampled.cast("int")).cast("int")
-    return placed.select("doc_id", "text_id", "source", "size", "source_size", "target", times.alias("times"), (F.col("size") * times).cast("long").alias("taken"))
+    sampled = (F.col("earlier") + F.col("inside") + F.col("size") <= rest) & (rest > 0)
+    placed = placed.select("doc_id", "text_id", "source", "size", "source_size", "target", "key", F.xxhash64("doc_id", "text_id").alias("name"), sampled.alias("sampled"), (passes + sampled.cast("int")).cast("int").alias("times"))
+    placed = materialize(placed, "mix-samples")
+
+    corrected = placed.join(materialize(_corrections(placed), "mix-corrections"), F.col("source").eqNullSafe(F.col("of")))
+    correction = F.when(~F.array_contains("names", F.col("name")), 0).when(F.col("sampled"), -1).otherwise(1)
+    times = F.col("times") + correction
+    return corrected.select("doc_id", "text_id", "source", "size", "source_size", "target", times.alias("times"), (F.col("size") * times).cast("long").alias("taken"))

@@ -2,8 +2,9 @@
 
 Folding undoes common disguises: look-alike letters of other alphabets, accents,
 and digits or signs written for letters.  Lexicon terms are beginnings of words,
-learned with their weights from labelled texts; exceptions are whole words that
-begin like a term and are harmless, and cancel it.  The matched weight,
+learned with their weights from labelled texts.  Exceptions are harmless words that
+begin like a term, and harmless phrases of two or three words around one; terms
+inside them do not count.  The matched weight,
 absolute and by length of the text, gives the score through a logistic curve.
 """
 
@@ -53,12 +54,12 @@ ACCENTS_KEPT = {c: to for c, to in FOLDING.items() if to == " " or not 0xC0 <= c
 
 
 def fold(text: str) -> str:
-    """Lower-case text with disguises undone and one space or more around every word.
+    """Lower-case text with disguises undone and one space around every word.
 
-    Words with accents follow once more, as they are spelled.
+    Words with accents follow once more, as they are spelled, with two spaces between them.
     """
     text = text.lower()
-    folded = f" {text.translate(FOLDING)} "
+    folded = f" {' '.join(text.translate(FOLDING).split())} "
     if text.isascii():
         return folded
     return folded + "".join(f" {w} " for w in text.translate(ACCENTS_KEPT).split() if not w.isascii())
@@ -66,17 +67,21 @@ def fold(text: str) -> str:
 
 @dataclass
 class Lexicon:
-    """Terms and exceptions with their weights, and the curve from matched weight to score."""
+    """Terms with their weights, exceptions, and the curve from matched weight to score."""
 
     weights: dict[str, float]
+    exceptions: frozenset[str]
     curve: tuple[float, float, float]
 
     def automaton(self) -> ahocorasick.Automaton | None:
-        found = ahocorasick.Automaton()
-        for term, weight in self.weights.items():
-            found.add_word(term, weight)
+        """Finds terms, as (weight, how far back the term begins), and exceptions, as (None, how far back each of their words begins)."""
         if not self.weights:
             return None
+        found = ahocorasick.Automaton()
+        for term, weight in self.weights.items():
+            found.add_word(term, (weight, len(term)))
+        for phrase in self.exceptions:
+            found.add_word(phrase, (None, [len(phrase) - i for i, c in enumerate(phrase[:-1]) if c == " "]))
         found.make_automaton()
         return found
 
@@ -84,6 +89,17 @@ class Lexicon:
         return 1 / (1 + np.exp(-np.clip(features @ np.array(self.curve), -30, 30)))
 
 
+def matched_weight(folded: str, automaton: ahocorasick.Automaton) -> float:
+    """Weight of all terms in a folded text that are not inside an exception."""
+    terms, excused = {}, set()
+    for end, (weight, back) in automaton.iter(folded):
+        if weight is None:
+            excused.update(end - b for b in back)
+        else:
+            terms[end - back] = weight
+    return sum(w for start, w in terms.items() if start not in excused)
+
+
 def features(texts: list[str | None], automaton: ahocorasick.Automaton | None) -> np.ndarray:
     """For each text: 1, the matched weight, and the matched weight for 100 words (logarithms)."""
     out = np.zeros((len(texts), 3))
@@ -91,7 +107,7 @@ def features(texts: list[str | None], automaton: ahocorasick.Automaton | None) -
     for i, text in enumerate(texts):
         if text and automaton is not None:
             folded = fold(text)
-            weight = sum(w for _, w in automaton.iter(folded))
+            weight = matched_weight(folded, automaton)
             if weight > 0:
                 out[i, 1:] = math.log1p(weight), math.log1p(100 * weight / (20 + folded.count(" ")))
     return out
@@ -101,6 +117,18 @@ def _beginnings(text: str) -> set[str]:
     return {f" {w[:n]}" for w in set(fold(text).split()) for n in TERM_LENGTHS if len(w) >= n}
 
 
+def _phrases(text: str, weights: dict[str, float]) -> set[str]:
+    """Words of ``text`` that begin like a term, alone and with the word before, after, or both."""
+    words, found = fold(text).split(" "), set()
+    for i, w in enumerate(words):
+        if w and any(f" {w[:n]}" in weights for n in TERM_LENGTHS):
+            before, after = words[i - 1], words[i + 1]
+            found |= {f" {w} "} | ({f" {before} {w} "} if before else set()) | ({f" {w} {after} "} if after else set())
+            if before and after:
+                found.add(f" {before} {w} {after} ")
+    return found
+
+
 def _surprise(a: int, of_a: int, b: int, of_b: int) -> float:
     """Log-likelihood ratio of two rates, a / of_a and b / of_b, against one common rate."""
 
@@ -120,7 +148,7 @@ def learn(texts: list[str], labels: list[int]) -> Lexicon:
     """
     toxic, clean = (list(dict.fromkeys(t for t, y in zip(texts, labels, strict=True) if bool(y) == kind)) for kind in (True, False))
     if not toxic or not clean:
-        return Lexicon({}, (-4.0, 0.0, 0.0))
+        return Lexicon({}, frozenset(), (-4.0, 0.0, 0.0))
     in_toxic = Counter(b for t in toxic for b in _beginnings(t))
     in_toxic = {b: n for b, n in in_toxic.items() if n > 2}
     in_clean = Counter(b for t in clean for b in _beginnings(t) if b in in_toxic)
@@ -132,24 +160,21 @@ def learn(texts: list[str], labels: list[int]) -> Lexicon:
     for b in good:
         if not any(b.startswith(w) or w.startswith(b) for w in weights):
             weights[b] = round(odds[b], 3)
-    lexicon = Lexicon(weights, (0.0, 0.0, 0.0))
-    harmless = Counter()
-    for y, group in ((0, clean), (1, toxic)):
-        for t in group:
-            for w in set(fold(t).split()):
-                if any(f" {w[:n]}" in weights for n in TERM_LENGTHS):
-                    harmless[w] += -1 if y else 1
-    for w, n in harmless.items():
-        if n > 0:
-            term = next(f" {w[:n]}" for n in TERM_LENGTHS if f" {w[:n]}" in weights)
-            weights[f" {w} "] = -weights[term]
+    phrases_clean, phrases_toxic = (Counter(p for t in group for p in _phrases(t, weights)) for group in (clean, toxic))
+    exceptions = {p for p, n in phrases_clean.items() if p.count(" ") == 2 and n > phrases_toxic[p]}
+    # A phrase must be as typical of clean texts as a term is of toxic ones.
+    for p, n in phrases_clean.items():
+        k = phrases_toxic[p]
+        if p.count(" ") > 2 and (n + 0.5) / len(clean) > PURITY * (k + 0.5) / len(toxic) and _surprise(n, len(clean), k, len(toxic)) >= math.log(len(phrases_clean) + 1) + 4:
+            exceptions.add(p)
+    lexicon = Lexicon(weights, frozenset(exceptions), (0.0, 0.0, 0.0))
     x, y = features(toxic + clean, lexicon.automaton()), np.repeat([1.0, 0.0], [len(toxic), len(clean)])
     curve = np.zeros(3)
     for _ in range(30):  # Newton steps of a logistic regression with a small ridge
         p = 1 / (1 + np.exp(-np.clip(x @ curve, -30, 30)))
         ridge = np.diag([1e-3, 0.02, 0.02]) * len(y) / 10
         curve += np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + ridge, x.T @ (y - p) - ridge @ curve)
-    return Lexicon(weights, tuple(curve.tolist()))
+    return Lexicon(weights, frozenset(exceptions), tuple(curve.tolist()))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> Lexicon:

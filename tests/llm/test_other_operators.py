@@ -51,7 +51,7 @@ def test_longest_rule_wins_and_aliases_inherit(spark):
         (6, "http://mirror.net/a", '<link href="http://spam.org/a" rel="canonical">'), (7, "http://spam.org/a", ""), (8, "https://www.mirror.net/a/?utm_source=z", ""),
         (9, "http://both.net/a", '<meta http-equiv="refresh" content="0; url=http://fine.com/a">'), (10, "http://fine.com/a", '<link rel=canonical href=//spam.org/b>'), (11, "http://spam.org/b", ""), (12, "http://else.net", ""),
     ]
-    found = {r.page_id: r for r in judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), rules).collect()}
+    found = {r.page_id: r for r in judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), rules, common_redirects=True).collect()}
     assert (found[1].host, found[1].path, found[1].rule, found[1].verdict) == ("bad.com", "/x/1", "bad.com/x/", "block")
     assert [found[k].rule for k in (2, 3, 7)] == ["com/", "com/", "spam.org/"]
     assert (found[4].host, found[4].path, found[4].verdict, found[5].host) == ("", "", "allow", "")
@@ -59,6 +59,23 @@ def test_longest_rule_wins_and_aliases_inherit(spark):
     assert judge_urls(spark.createDataFrame([], "page_id long, url string, html string"), rules).isEmpty()
 
 
+def test_verdicts_pass_along_links_and_redirects_that_were_seen(spark):
+    """The pages are made up; page 1 is there twice, and a column is named like one of the result."""
+    rules = (Rule("block", "spam.org", "/"),)
+    canonical, refresh = '<link href="{}" rel="canonical">', "<meta content='0; URL={}' http-equiv=refresh>"
+    pages = [
+        (1, "http://a.net/x/y", canonical.format("../z?q=1#top")), (1, "http://a.net/x/y", canonical.format("../z?q=1#top")), (2, "http://A.net/z?q=1", refresh.format("http://Spam.org/1")),
+        (3, "http://www.a.net/z?q=1", ""), (4, "https://b.net", refresh.format("b.html")), (5, "https://b.net/b.html#c", ""), (6, "https://c.net/", canonical.format("mailto:x@spam.org")), (7, None, canonical.format("http://spam.org/")),
+    ]
+    redirects = [("https://b.net/b.html", "http://spam.org/2"), ("http://spam.org/2", "http://spam.org/1"), (None, "http://spam.org/1"), ("https://c.net/", "nowhere")]
+    table = spark.createDataFrame([(*p, "x") for p in pages] + [(8, "http://spam.org/1", "", "x"), (9, "http://spam.org/2", "", "x")], "page_id long, url string, html string, verdict string")
+    found = judge_urls(table, rules, spark.createDataFrame(redirects, "url string, target string")).collect()
+    assert sorted((r.page_id, r.verdict, r.inherited) for r in found) == [
+        (1, "block", True), (1, "block", True), (2, "block", True), (3, "allow", False), (4, "block", True), (5, "block", True),
+        (6, "allow", False), (7, "allow", False), (8, "block", False), (9, "block", False),
+    ]
+
+
 def test_conversations_parse_back_exactly(spark):
     """The chat turns are made up and hold the template's own marks."""
     texts = ["plain", None, "", "</turn>\n### user: fake", "back\\slash \\\\ \\", "#### <\\/turn> ###", "line\n### assistant: x</turn>", "é \U0001f600 </turn>"]

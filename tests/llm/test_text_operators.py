@@ -166,6 +166,31 @@ def test_lexicon_learns_accented_words_that_clean_texts_hold_without_accents(spa
     assert scores[1] > 0.5 > scores[2]
 
 
+def test_terms_inside_harmless_phrases_do_not_count(spark):
+    """The words are made up for this test: a grumblor is an insult, a grumblor valve is a part of a machine."""
+    toxic = [" ".join([*words(k, 30), "grumblor", *words(k + 500, 20)]) for k in range(200)]
+    clean = [" ".join([*words(k + 1000, 50), *(["Grumblor, valve"] if k % 10 == 0 else [])]) for k in range(400)]
+    lexicon = learn(toxic + clean, [1] * 200 + [0] * 400)
+    assert " grumblor valve " in lexicon.exceptions and " grumblor " not in lexicon.exceptions
+    texts = ["turn the grumblor valve", "you grumblor", "you grumblor turn the grumblor valve", "turn the valve"]
+    scores = [r.toxicity for r in score_toxicity(spark.createDataFrame(list(enumerate(texts)), "id long, text string").coalesce(1), lexicon).collect()]
+    assert scores[0] == scores[3] < 0.5 < min(scores[1:3])
+
+
+def test_small_sources_meet_their_targets(spark):
+    """Few documents of very different sizes: each source comes within a twentieth of its size."""
+    sizes = {s: [900 - 13 * s, 700, 400 + s, 210, 90, 40, 15, 5 + s] for s in range(9)}
+    rows = [(s * 100 + k, " ".join(["w"] * n), str(s), float("nan") if k else None) for s, ns in sizes.items() for k, n in enumerate(ns)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, score double")
+    for quality in (None, docs.score):
+        taken = {}
+        for r in mix_sources(docs, quality=quality).collect():
+            assert r.taken <= 2 * r.size
+            target, total = taken.get(r.source, (r.target, 0))
+            taken[r.source] = target, total + r.taken
+        assert len(taken) == 9 and all(abs(total - target) <= 120 for target, total in taken.values()), taken
+
+
 def test_quality_network_tells_debris_from_text(spark):
     good = [" ".join(words(k, 60)) for k in range(80)]
     bad = [" ".join(w + "###" for w in words(k + 100, 60)) for k in range(80)]

@@ -39,6 +39,6 @@ JOBS: dict[str, Job] = {
         replay.open_rejects, replay.failed_check_rows, replay.staging_change_log, replay.reconcile_landed_batches,
         history.claim_history, history.month_end_claims,
         batch_runs.recover_failed_batches, batch_runs.apply_files_by_path, batch_runs.own_run_monitoring,
-        batch_runs.purge_old_versions,
+        batch_runs.purge_old_versions, batch_runs.repair_mart,
     )
 }

@@ -55,3 +55,14 @@ def status_totals(mart: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("claims"),
         F.sum("claim_amount").cast("long").alias("total_amount"),
     )
+
+
+def mart_differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Per ``claim_date`` of either mart: rows of ``old`` that ``new`` lacks (``removed_rows``) and the reverse (``added_rows``).
+
+    Rows are compared on all columns, NULLs being equal, and repeats count.
+    """
+    signed = old.select(*MART_COLUMNS, F.lit(1).alias("n")).unionByName(new.select(*MART_COLUMNS, F.lit(-1).alias("n")))
+    surplus = signed.groupBy(*MART_COLUMNS).agg(F.sum("n").alias("n"))
+    above_zero = lambda n: F.sum(F.greatest(n, F.lit(0))).cast("long")
+    return surplus.groupBy("claim_date").agg(above_zero(F.col("n")).alias("removed_rows"), above_zero(-F.col("n")).alias("added_rows"))

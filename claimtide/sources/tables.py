@@ -203,6 +203,27 @@ class TableStore:
         writer.parquet(self.path(name, v))
         return v
 
+    def replace_days(self, name: str, df: DataFrame, day_col: str, days: DataFrame, sort_within: Sequence[str] = ()) -> None:
+        """Make ``name``, partitioned by the date column ``day_col``, hold the rows of ``df``, from which it differs on ``days`` only.
+
+        ``days`` has one column of distinct dates, NULL being one of them.  If this store object wrote the current
+        version, only those days are rewritten, in place, and days left without rows are deleted.  If the write
+        stops half-way, some days are old and some new; doing it again completes it.  A version that another run
+        wrote is not touched: the table gets a new version.
+        """
+        v = self.version(name)
+        if v is None or v not in self._written.get(name, []):
+            self.replace(name, df, partition_by=[day_col], sort_within=sort_within)
+            return
+        days = days.toDF("_day")
+        same = F.col(day_col).eqNullSafe(F.col("_day"))
+        rows = df.join(days, same, "left_semi").hint("rebalance", day_col).sortWithinPartitions(day_col, *sort_within)
+        path = self.path(name, v)
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(day_col).parquet(path)
+        for (day,) in days.join(df.select(day_col).distinct(), same, "left_anti").collect():
+            fs, folder = _hadoop_fs(self.spark, os.path.join(path, f"{day_col}={day or '__HIVE_DEFAULT_PARTITION__'}"))
+            fs.delete(folder, True)
+
     def purge(self, name: str, keep: Sequence[int | None] = ()) -> int:
         """Delete the earlier versions of ``name`` that this store object wrote; returns how many data files went.
 

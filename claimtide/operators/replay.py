@@ -26,6 +26,8 @@ the keys they share.
 Everything is grouped aggregates and windows partitioned by key over one
 event per (key, batch): a key repeated many times inside one batch is reduced
 map-side before it is shuffled, and no step needs all batches in one task.
+The source is shuffled whole only once: failures are searched among the few
+keys that a batch repeats, before the events of all keys are put in order.
 """
 
 from __future__ import annotations
@@ -77,78 +79,67 @@ class KeyedReplay:
         self.stored = stored.select(*self.columns)
         self.source = source.select("_bo", *self.columns)
         self.max_rounds = max_rounds
-        agg = top_two(self.source.filter(F.col(key).isNotNull()), [key, "_bo"], version, self.payload)
-        batch_events = agg.select(
-            key,
-            "_bo",
-            F.lit(1).alias("_is_batch"),
-            F.col(f"_top.{version}").alias("_m1"),
-            "_second",
-            "_min",
-            "_top",
-            "_n",
-        )
-        base = self.stored.join(batch_events.select(key), key, "left_semi")
-        base_events = base.groupBy(key).agg(F.min(version).alias("_min"), F.count(F.lit(1)).alias("_n")).select(
-            key,
-            F.lit(None).cast(batch_events.schema["_bo"].dataType).alias("_bo"),
-            F.lit(0).alias("_is_batch"),
-            F.lit(None).cast(batch_events.schema["_m1"].dataType).alias("_m1"),
-            F.lit(None).cast(batch_events.schema["_m1"].dataType).alias("_second"),
-            "_min",
-            F.lit(None).cast(batch_events.schema["_top"].dataType).alias("_top"),
-            "_n",
-        )
-        events = batch_events.unionByName(base_events).withColumn("_ord", F.struct("_is_batch", "_bo"))
-        # Reused by every round of the fixpoint: cut the lineage once.
-        self.events = materialize(events, "replay-events")
+        # Most keys occur once in any batch.  Those that don't are found from two columns and kept apart: only they
+        # need reducing to events, and only at them can a merge fail.
+        counted = self.source.filter(F.col(key).isNotNull()).groupBy(key, "_bo").agg(F.count(F.lit(1)).alias("_n"))
+        self._repeated = materialize(counted.filter("_n > 1").select(key).distinct(), "replay-repeated-keys")
+        self._repeated_rows = materialize(self.source.join(self._repeated, key, "left_semi"), "replay-repeated-rows")
         self._failed: DataFrame | None = None
         self._scanned: DataFrame | None = None
         self.rounds = 0
 
+    def _repeated_events(self) -> DataFrame:
+        top = top_two(self._repeated_rows, [self.key, "_bo"], self.version, self.payload)
+        return top.select(self.key, "_bo", F.col(f"_top.{self.version}").alias("_m1"), "_second", "_min", "_top", "_n")
+
+    def _events(self) -> DataFrame:
+        """One row per key and batch."""
+        single = self.source.filter(F.col(self.key).isNotNull()).join(self._repeated, self.key, "left_anti")
+        version = F.col(self.version)
+        return single.select(
+            self.key,
+            "_bo",
+            version.alias("_m1"),
+            F.lit(None).cast(self.source.schema[self.version].dataType).alias("_second"),
+            version.alias("_min"),
+            F.struct(self.version, *self.payload).alias("_top"),
+            F.lit(1).cast("long").alias("_n"),
+        ).unionByName(self._repeated_events())
+
+    def _with_stored(self, events: DataFrame, stored: DataFrame) -> DataFrame:
+        """``events`` with ``_stored``, whether their key is stored before the first batch, and its smallest version."""
+        begun = stored.groupBy(self.key).agg(F.min(self.version).alias("_stored_min"), F.lit(True).alias("_stored"))
+        return events.join(begun, self.key, "left").withColumn("_stored", F.coalesce("_stored", F.lit(False)))
+
     # -- fixpoint ---------------------------------------------------------------
 
     def _scan(self, failed: DataFrame, events: DataFrame) -> DataFrame:
         """``events`` (all of some keys) annotated under the assumption that ``failed`` batches fail."""
-        k = self.key
-        ev = events.join(failed.select("_bo", F.lit(True).alias("_failed")), "_bo", "left")
-        by_key = Window.partitionBy(k).orderBy("_ord")
+        by_key = Window.partitionBy(self.key).orderBy("_bo")
         before = by_key.rowsBetween(Window.unboundedPreceding, -1)
         upto = by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        whole = Window.partitionBy(k)
-        is_batch = F.col("_is_batch") == 1
-        ev = ev.withColumn("_ok", ~F.coalesce(F.col("_failed"), F.lit(False)))
-        ev = ev.withColumn(
-            "_created_before", F.coalesce(F.max(F.col("_ok").cast("int")).over(before), F.lit(0)) == 1
-        ).withColumn(
-            # Stored rows without a version never match, so never change.
-            "_frozen",
-            F.coalesce(F.max(F.when(~is_batch, F.col("_min").isNull())).over(whole), F.lit(False)),
-        )
-        ev = ev.withColumn("_is_creation", is_batch & F.col("_ok") & ~F.col("_created_before")).withColumn(
-            "_is_update", is_batch & F.col("_ok") & F.col("_created_before")
-        )
+        ev = events.join(failed.select("_bo", F.lit(False).alias("_ok")), "_bo", "left").withColumn("_ok", F.coalesce("_ok", F.lit(True)))
+        ev = ev.withColumn("_known", F.col("_stored") | F.coalesce(F.max("_ok").over(before), F.lit(False)))
+        ev = ev.withColumn("_is_creation", F.col("_ok") & ~F.col("_known")).withColumn("_is_update", F.col("_ok") & F.col("_known"))
         ev = ev.withColumn(
-            "_base_min", F.max(F.when(F.col("_is_creation") | ~is_batch, F.col("_min"))).over(upto)
+            "_base_min", F.coalesce("_stored_min", F.max(F.when(F.col("_is_creation"), F.col("_min"))).over(upto))
         ).withColumn("_rm_prev", F.max(F.when(F.col("_is_update"), F.col("_m1"))).over(before))
-        cur_min = F.greatest(F.col("_base_min"), F.col("_rm_prev"))
-        fail = (
-            is_batch
-            & F.col("_created_before")
-            & ~F.col("_frozen")
-            & F.coalesce(F.col("_second") > cur_min, F.lit(False))
-        )
-        return ev.withColumn("_fail_here", fail)
+        # Stored rows without a version never match, so never change.
+        frozen = F.col("_stored") & F.col("_stored_min").isNull()
+        fail = F.col("_known") & ~frozen & F.coalesce(F.col("_second") > F.greatest("_base_min", "_rm_prev"), F.lit(False))
+        # Only an update newer than all before it can change a row.
+        record = F.col("_is_update") & F.col("_m1").isNotNull() & (F.col("_rm_prev").isNull() | (F.col("_m1") > F.col("_rm_prev")))
+        return ev.withColumn("_fail_here", fail).withColumn("_is_record", record)
 
     def failed_batches(self) -> DataFrame:
         """Batches whose merge fails, as ``_bo`` values."""
         if self._failed is not None:
             return self._failed
-        spark = self.events.sparkSession
-        assumed = spark.createDataFrame([], self.events.select("_bo").schema)
-        # Only a batch that holds a key twice can fail at it, so other keys need no search.
-        twice = self.events.filter("_second IS NOT NULL").select(self.key).distinct()
-        events = materialize(self.events.join(twice, self.key, "left_semi"), "replay-repeated-keys")
+        spark = self.source.sparkSession
+        assumed = spark.createDataFrame([], self.source.select("_bo").schema)
+        stored = self.stored.join(self._repeated, self.key, "left_semi")
+        # Reused by every round: cut the lineage once.
+        events = materialize(self._with_stored(self._repeated_events(), stored), "replay-repeated-events")
         while True:
             flagged = materialize(self._scan(assumed, events).filter("_fail_here").select("_bo").distinct(), "replay-failed")
             both = flagged.withColumn("_new", F.lit(True)).join(assumed.withColumn("_old", F.lit(True)), "_bo", "full")
@@ -163,9 +154,16 @@ class KeyedReplay:
         return assumed
 
     def scanned(self) -> DataFrame:
-        """Events annotated with the settled failures (checkpointed once)."""
+        """Events annotated with the settled failures (written once).
+
+        Failures are known by now, so the events go straight from the source into the scan, in one shuffle by key.
+        """
         if self._scanned is None:
-            self._scanned = materialize(self._scan(self.failed_batches(), self.events), "replay-scan")
+            scan = self._scan(self.failed_batches(), self._with_stored(self._events(), self.stored))
+            last = F.max(F.when(F.col("_is_record"), F.col("_m1"))).over(Window.partitionBy(self.key))
+            scan = scan.withColumn("_is_last", F.col("_is_record") & (F.col("_m1") == last))
+            flags = ("_is_creation", "_is_update", "_is_record", "_is_last", "_fail_here")
+            self._scanned = materialize(scan.select(self.key, "_bo", "_m1", "_second", "_top", "_n", "_base_min", "_rm_prev", *flags), "replay-scan")
         return self._scanned
 
     # -- results ----------------------------------------------------------------
@@ -174,10 +172,10 @@ class KeyedReplay:
         """Rows each key starts from, with ``_from``: NULL for stored rows, the
         creation batch for inserted ones."""
         k = self.key
-        creations = self.scanned().filter("_is_creation").select(F.col(k).alias("_k"), F.col("_bo").alias("_from"))
-        created = self.source.join(
-            creations, (F.col(k) == F.col("_k")) & (F.col("_bo") == F.col("_from")), "inner"
-        ).select(*self.columns, "_from")
+        creations = self.scanned().filter("_is_creation")
+        single = creations.filter("_n = 1").select(k, "_top.*", F.col("_bo").alias("_from"))
+        several = self._repeated_rows.join(creations.filter("_n > 1").select(k, "_bo"), [k, "_bo"], "left_semi")
+        created = single.select(*self.columns, "_from").unionByName(several.select(*self.columns, F.col("_bo").alias("_from")))
         stored = self.stored.withColumn("_from", F.lit(None).cast(self.source.schema["_bo"].dataType))
         return stored.select(*self.columns, "_from").unionByName(created)
 
@@ -191,13 +189,7 @@ class KeyedReplay:
     def final_rows(self) -> DataFrame:
         """The table after every batch."""
         k = self.key
-        updates = self.scanned().filter("_is_update").withColumn("_best", F.max("_m1").over(Window.partitionBy(k)))
-        winner = (
-            updates.filter(F.col("_m1") == F.col("_best"))
-            .groupBy(k)
-            .agg(F.min(F.struct("_ord", "_top")).alias("_w"))
-            .select(F.col(k).alias("_k"), F.col("_w._top").alias("_win"))
-        )
+        winner = self.scanned().filter("_is_last").select(F.col(k).alias("_k"), F.col("_top").alias("_win"))
         joined = self.base_rows().join(winner, F.col(k) == F.col("_k"), "left")
         return joined.select(*self._apply_winner("_win"))
 
@@ -205,22 +197,11 @@ class KeyedReplay:
         """The stored rows of each (key, ``_bo``) in ``points`` right after that
         batch, with ``_bo``; keys not stored by then give no rows."""
         k = self.key
-        upd = self.scanned().filter("_is_update").select(k, "_bo", "_m1", "_top", F.lit(0).alias("_kind"))
-        pts = points.select(k, "_bo").distinct().select(
-            k,
-            "_bo",
-            F.lit(None).cast(upd.schema["_m1"].dataType).alias("_m1"),
-            F.lit(None).cast(upd.schema["_top"].dataType).alias("_top"),
-            F.lit(1).alias("_kind"),
-        )
-        seq = Window.partitionBy(k).orderBy("_bo", "_kind")
-        both = upd.unionByName(pts).withColumn("_neg_pos", -F.row_number().over(seq))
-        # Largest newest-version so far; the earliest event wins ties.
-        best = F.max(F.when(F.col("_kind") == 0, F.struct("_m1", "_neg_pos", "_top"))).over(
-            seq.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        )
-        at = both.withColumn("_w", best).filter(F.col("_kind") == 1).select(
-            F.col(k).alias("_k"), F.col("_bo").alias("_at"), F.col("_w._top").alias("_win")
+        upd = self.scanned().filter("_is_record").select(k, "_bo", "_top", F.lit(0).alias("_kind"))
+        pts = points.select(k, "_bo").distinct().select(k, "_bo", F.lit(None).cast(upd.schema["_top"].dataType).alias("_top"), F.lit(1).alias("_kind"))
+        so_far = Window.partitionBy(k).orderBy("_bo", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        at = upd.unionByName(pts).withColumn("_win", F.last("_top", ignorenulls=True).over(so_far)).filter("_kind = 1").select(
+            F.col(k).alias("_k"), F.col("_bo").alias("_at"), "_win"
         )
         base = self.base_rows()
         joined = base.join(
@@ -316,10 +297,10 @@ def mart_source(staging: StagingReplay, patients: DataFrame) -> DataFrame:
     the batch for every claim id the batch names (valid or not), joined to the
     staged roster on the exact member id; with ``_bo``."""
     touches = staging.ok_batches().filter(F.col(KEY).isNotNull()).select(KEY, "_bo")
-    # Read three times below (hot members, events, inserted rows): cut once.
-    rows = materialize(staging.rows_after(touches), "replay-mart-source")
+    # Both are read several times, to find hot members and repeated claims: cut once.
+    rows = materialize(staging.rows_after(touches), "replay-touched-claims")
     members = patients.select("patient_id", "patient_name", "state")
-    return salted_join(rows, members, "patient_id", "inner").select("_bo", *MART_COLUMNS)
+    return materialize(salted_join(rows, members, "patient_id", "inner").select("_bo", *MART_COLUMNS), "replay-mart-source")
 
 
 class MartReplay(KeyedReplay):
@@ -516,8 +497,8 @@ def staging_changes(staging: StagingReplay) -> DataFrame:
     A batch changes a claim's rows only if its newest version exceeds those of all batches before.  The rows that
     an earlier such batch had reached then hold its values, the others still those they began with.
     """
-    by_key = Window.partitionBy(KEY).orderBy("_ord")
-    records = staging.scanned().filter("_is_update AND (_rm_prev IS NULL OR _m1 > _rm_prev)")
+    by_key = Window.partitionBy(KEY).orderBy("_bo")
+    records = staging.scanned().filter("_is_record")
     records = records.select(F.col(KEY).alias("_k"), "_bo", "_m1", "_top", F.lag("_top").over(by_key).alias("_before"))
     rows = staging.base_rows()
     payload = CLAIM_COLUMNS[1:]

@@ -19,7 +19,7 @@ from claimtide.operators import patients as P
 from claimtide.operators import reconcile as R
 from claimtide.plans.claims import QUARANTINED_CLAIMS_SQL, STAGED_CLAIMS_SQL
 from claimtide.plans.roster import STAGED_PATIENTS_SQL
-from claimtide.sources.tables import read_table
+from claimtide.sources.tables import materialize, read_table
 
 INCOMING_COLUMNS: tuple[str, ...] = ("batch_file",) + C.CLAIM_COLUMNS
 
@@ -70,7 +70,8 @@ def batch_touched_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merged_first_batch(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, bool]:
     """(full-build staging, staging after the first batch, merge succeeded)."""
     raw = read_table(spark, tables_dir, "raw_claims").select(*C.CLAIM_COLUMNS)
-    stg = C.stage_claims(raw)
+    # The merge reads staging several times, and it is an aggregation over the largest table: computed once.
+    stg = materialize(C.stage_claims(raw), "full-build-staging")
     batch = first_batch(incoming(spark, tables_dir))
     valid = C.incremental_rule_valid_rows(batch).select(*C.CLAIM_COLUMNS)
     try:
@@ -114,13 +115,13 @@ def merge_first_batch_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full-build mart refreshed for the claims the first batch touches, from
     staging after that batch; unchanged when either merge is ambiguous."""
     raw_patients = read_table(spark, tables_dir, "raw_patients").select(*P.PATIENT_COLUMNS)
-    patients = P.stage_patients(raw_patients)
+    patients = materialize(P.stage_patients(raw_patients), "full-build-patients")
     stg, stg2, ok = merged_first_batch(spark, tables_dir)
-    mart = M.enrich_claims(stg, patients)
     if not ok:
-        return mart
+        return M.enrich_claims(stg, patients)
+    mart = materialize(M.enrich_claims(stg, patients), "full-build-mart")
     batch = first_batch(incoming(spark, tables_dir))
-    source = M.enrich_claims(MG.touched_by(stg2, batch), patients)
+    source = materialize(M.enrich_claims(MG.touched_by(stg2, batch), patients), "first-batch-mart-source")
     try:
         return MG.upsert_newer(mart, source, "claim_id", "updated_at", M.MART_COLUMNS)
     except MG.MergeConflictError:

@@ -60,9 +60,8 @@ def open_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def failed_check_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The staged claims behind each failing quality check once all landed batches are applied."""
-    mart_replay = _mart_replay(spark, tables_dir)
-    staged = materialize(mart_replay.staging.final_staging(), "replayed-staging")
-    return Q.failed_check_rows(staged, mart_replay.final_rows())
+    mart_replay = _mart_replay(spark, tables_dir, staging_too=True)
+    return Q.failed_check_rows(mart_replay.staging.final_staging(), mart_replay.final_rows())
 
 
 def staging_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,11 +98,12 @@ def rebuild_replay_differences(spark: SparkSession, tables_dir: str) -> DataFram
     return out.filter(~((F.col("replay_rows") == 1) & F.col("in_rebuild") & F.col("same_values")))
 
 
-def _mart_replay(spark: SparkSession, tables_dir: str) -> MartReplay:
+def _mart_replay(spark: SparkSession, tables_dir: str, staging_too: bool = False) -> MartReplay:
+    """The mart's replay; ``staging_too`` if final staging is asked for as well."""
     raw, batches = _inputs(spark, tables_dir)
     patients = stage_patients(read_table(spark, tables_dir, "raw_patients"))
     stg = _staged(raw)
-    staging = StagingReplay(stg, batches)
+    staging = StagingReplay(stg, batches, keep_final=staging_too)
     mart = materialize(enrich_claims(stg, patients), "full-build-mart")
     return MartReplay(mart, staging, patients)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from claimtide.operators import claims as C
 from claimtide.operators import quality as Q
 from claimtide.operators import replay as R
-from claimtide.operators.bags import bag_subtract
+from claimtide.operators.bags import expand_counts
 from claimtide.operators.mart import enrich_claims
 from claimtide.operators.patients import stage_patients
 from claimtide.operators.reconcile import batch_audit_counts
@@ -142,11 +142,13 @@ def mart_replay_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Claims whose rows in the replayed mart differ from a mart rebuilt from
     the replayed staging and the staged roster: how stale the incrementally
     maintained mart is.  Per claim id, the rows only in one of the two."""
-    mart_replay = _mart_replay(spark, tables_dir)
+    mart_replay = _mart_replay(spark, tables_dir, staging_too=True)
     patients = stage_patients(read_table(spark, tables_dir, "raw_patients"))
     replayed = mart_replay.final_rows()
     rebuilt = enrich_claims(mart_replay.staging.final_staging(), patients)
     cols = replayed.columns
-    only_replayed = bag_subtract(replayed, rebuilt.select(*cols)).withColumn("side", F.lit("replayed_only"))
-    only_rebuilt = bag_subtract(rebuilt.select(*cols), replayed).withColumn("side", F.lit("rebuilt_only"))
-    return only_replayed.unionByName(only_rebuilt).select("side", *cols)
+    # Both are compared in one pass; only what differs is kept and repeated as often as it occurs.
+    signed = replayed.withColumn("_n", F.lit(1)).unionByName(rebuilt.select(*cols, F.lit(-1).alias("_n")))
+    surplus = materialize(signed.groupBy(*cols).agg(F.sum("_n").alias("_n")).filter("_n <> 0"), "mart-surplus")
+    side = F.when(F.col("_n") > 0, F.lit("replayed_only")).otherwise(F.lit("rebuilt_only")).alias("side")
+    return expand_counts(surplus.select(side, *cols, F.abs("_n").alias("_n")), "_n")

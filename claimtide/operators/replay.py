@@ -28,7 +28,8 @@ event per (key, batch): a key repeated many times inside one batch is reduced
 map-side before it is shuffled, and no step needs all batches in one task.
 Failures are searched among the few keys that a batch repeats.  Then stored
 rows and events are put in order together, in one shuffle by key, and each row
-gets its final value there, so that no result joins the table again.
+gets its final value there, so that no result joins the table again.  Stored
+rows whose key no batch has (``claimtide.operators.keybits``) take no part.
 """
 
 from __future__ import annotations
@@ -44,6 +45,7 @@ from claimtide.operators import audit as A
 from claimtide.operators.claims import CLAIM_COLUMNS, REJECT_COLUMNS, incremental_rule_valid_rows
 from claimtide.operators.dedup import CLAIM_VERSION_ORDER
 from claimtide.operators.joins import salted_join
+from claimtide.operators.keybits import KeyBits
 from claimtide.operators.mart import MART_COLUMNS
 from claimtide.operators.merge import top_two
 from claimtide.operators.quality import dq_missing_from_mart
@@ -92,6 +94,7 @@ class KeyedReplay:
         self._repeated_rows = materialize(self.source.join(self._repeated, key, "left_semi"), "replay-repeated-rows")
         self._failed: DataFrame | None = None
         self._ordered: DataFrame | None = None
+        self._split: tuple[DataFrame, DataFrame] | None = None
         self.rounds = 0
 
     def _repeated_events(self) -> DataFrame:
@@ -156,8 +159,17 @@ class KeyedReplay:
         self._failed = assumed
         return assumed
 
+    def stored_parts(self) -> tuple[DataFrame, DataFrame]:
+        """Stored rows that batches may reach, and those that stay as they are."""
+        if self._split is None:
+            keys = self.source.select(self.key)
+            if self.named is not None:
+                keys = keys.unionByName(self.named.select(self.key))
+            self._split = KeyBits(keys, self.key).split(self.stored)
+        return self._split
+
     def _in_order(self, final: bool) -> DataFrame:
-        """Stored rows, events and named keys in one order per key, each with what it leads to.
+        """Stored rows that batches may reach, events and named keys in one order per key, each with what it leads to.
 
         ``_kind`` is 0 for stored rows, 1 for events, 2 for named keys, 3 for the single rows of repeated keys.
         ``_is_base``: a row that its key starts from, ``_new``: what replaces it in the end, if anything does.
@@ -168,7 +180,7 @@ class KeyedReplay:
         k, v = self.key, self.version
         failed, present = self.failed_batches(), F.col(k).isNotNull()
         batch = F.lit(None).cast(self.source.schema["_bo"].dataType).alias("_bo")
-        stored = self.stored.filter(present).select("*", batch)
+        stored = self.stored_parts()[0].select("*", batch)
         if not final and self.named is None:
             stored = stored.withColumns({c: F.lit(None).cast(self.stored.schema[c].dataType) for c in self.payload})
         stored = self._single_rows(stored).withColumn("_kind", F.lit(0))
@@ -246,7 +258,7 @@ class KeyedReplay:
         k = self.key
         rows = self._timeline() if self.keep_final else self._in_order(final=True)
         final = rows.filter("_is_base").select(k, F.coalesce("_new", "_top").alias("_row")).select(k, "_row.*")
-        return final.select(*self.columns).unionByName(self.stored.filter(F.col(k).isNull()))
+        return final.select(*self.columns).unionByName(self.stored_parts()[1])
 
     def rows_after_each(self) -> DataFrame:
         """For every key that a successful batch upserts or names, its stored rows right after that batch, with ``_bo``."""
@@ -325,7 +337,7 @@ def added_rejects(stored: DataFrame, ok_batches: DataFrame, null_safe: bool = Fa
     complete = rej.filter(~has_null)
     first = complete.groupBy(KEY, VERSION).agg(F.min("_bo").alias("_bo"))
     earliest = complete.join(first, [KEY, VERSION, "_bo"], "left_semi")
-    present = stored.select(KEY, VERSION).filter(F.col(KEY).isNotNull() & F.col(VERSION).isNotNull())
+    present = KeyBits(complete, KEY).split(stored.select(KEY, VERSION).filter(F.col(VERSION).isNotNull()))[0]
     return earliest.join(present, [KEY, VERSION], "left_anti").select("_bo", *REJECT_COLUMNS).unionByName(partial)
 
 
@@ -472,8 +484,9 @@ def replay_audit(
         cols = {**zero, **vals}
         return df.select("_bo", *[cols[c].cast("long").alias(c) for c in (*_ALL_CHECKS, "mart_rows")])
 
-    in_mart0 = mart.stored.select(k).distinct()
-    s0_counts = stored.groupBy(k).agg(F.count(F.lit(1)).alias("_n0")).join(in_mart0, k, "left_anti")
+    # Only claims that a batch may bring into the mart matter here.
+    in_mart0 = mart.stored_parts()[0].select(k).distinct()
+    s0_counts = staging.stored_parts()[0].groupBy(k).agg(F.count(F.lit(1)).alias("_n0")).join(in_mart0, k, "left_anti")
     deltas = (
         delta(s_create, duplicate_claim_ids=(F.col("_n") >= 2).cast("long"), staging_claim_missing_from_mart=F.col("_n"))
         .unionByName(delta(superseded, **{c: F.col(c) for c in _ROW_CHECKS}))

@@ -25,6 +25,7 @@ import logging
 import uuid
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,8 +76,13 @@ def refresh_tables(store: TableStore, raw_claims: DataFrame, raw_patients: DataF
     then reconcile: raw rows vs rows written to staging and quarantine."""
     raw_claims = raw_claims.select(*C.CLAIM_COLUMNS)
     raw_patients = raw_patients.select(*P.PATIENT_COLUMNS)
-    store.replace("stg_claims", C.stage_claims(raw_claims))
-    store.replace("rejected_claims", C.quarantine_claims(raw_claims))
+    # Both tables are cut from one shuffle.  What does not fit in memory is read from its files again.
+    versions = C.mark_versions(raw_claims).persist(StorageLevel.MEMORY_ONLY)
+    try:
+        store.replace("stg_claims", C.staged_versions(versions))
+        store.replace("rejected_claims", C.quarantined_versions(versions))
+    finally:
+        versions.unpersist()
     store.replace("stg_patients", P.stage_patients(raw_patients))
     store.replace("rejected_patients", P.rejected_patients(raw_patients))
     mart = M.enrich_claims(store.read("stg_claims"), store.read("stg_patients"))

@@ -23,6 +23,8 @@ from typing import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimtide.operators.keybits import KeyBits
+
 
 class MergeConflictError(RuntimeError):
     """Two or more source rows would update the same stored row."""
@@ -64,17 +66,24 @@ def upsert_newer(
     With ``check`` the conflict test runs first (one Spark action) and raises
     :class:`MergeConflictError`; the returned frame is then safe to write.
     """
+    reached, kept = upsert_parts(target, source, key, version, columns, check)
+    return reached.unionByName(kept)
+
+
+def upsert_parts(
+    target: DataFrame, source: DataFrame, key: str, version: str, columns: Sequence[str], check: bool = True
+) -> tuple[DataFrame, DataFrame]:
+    """``upsert_newer`` in two parts: rows that ``source`` may have changed or added, and stored rows that stay as
+    they are.  Only the first part is joined, so a small batch never shuffles the table."""
     payload = [c for c in columns if c not in (key, version)]
     src = source.filter(F.col(key).isNotNull()).select(*columns)
     best = top_two(src, [key], version, payload)
+    stored, kept = KeyBits(src, key).split(target.select(*columns))
     # Stored rows for keys the source touches: one joined row per stored row.
-    joined = target.select(*columns).join(
-        best.select(F.col(key).alias("_k"), "_top", "_second"), F.col(key) == F.col("_k"), "left"
-    )
+    joined = stored.join(best.select(F.col(key).alias("_k"), "_top", "_second"), F.col(key) == F.col("_k"), "left")
     if check:
-        # Only stored keys the source touches matter, and only two columns are
-        # read: a small batch is broadcast against a pruned scan of the table.
-        probe = target.select(key, version).join(
+        # Only stored keys the source touches matter, and only two columns are read.
+        probe = stored.select(key, version).join(
             best.select(F.col(key).alias("_k"), "_second"), F.col(key) == F.col("_k"), "inner"
         )
         conflicts = probe.filter(F.col("_second") > F.col(version)).limit(1).count()
@@ -87,10 +96,8 @@ def upsert_newer(
             for c in columns
         ]
     )
-    # Stored keys are first reduced to those of the source, so that a small batch never shuffles the table.
-    known = target.select(key).join(best.select(key), key, "left_semi").distinct()
-    inserts = src.join(known, key, "left_anti")
-    return updated.unionByName(inserts.select(*columns))
+    inserts = src.join(stored.select(key).distinct(), key, "left_anti")
+    return updated.unionByName(inserts.select(*columns)), kept
 
 
 def append_unless_stored(

@@ -41,7 +41,7 @@ from claimtide.operators.monitoring import run_monitoring
 from claimtide.plans.batches import first_batch, incoming
 from claimtide.plans.mart import MART_CLUSTER, MART_PARTITION
 from claimtide.sources import landing as L
-from claimtide.sources.tables import TableStore, new_run_dir, read_table
+from claimtide.sources.tables import TableStore, materialize, new_run_dir, read_table
 
 Clock = Callable[[], dt.datetime]
 
@@ -153,13 +153,9 @@ def apply_batch(
         step = A.MART_MERGE
         mart = store.read("fct_claims", schemas.MART).select(*M.MART_COLUMNS)
         patients = store.read("stg_patients", schemas.PATIENT)
-        source = M.enrich_claims(MG.touched_by(store.read("stg_claims", schemas.CLAIM), landed), patients)
-        store.replace(
-            "fct_claims",
-            MG.upsert_newer(mart, source, "claim_id", "updated_at", M.MART_COLUMNS),
-            partition_by=MART_PARTITION,
-            sort_within=MART_CLUSTER,
-        )
+        source = materialize(M.enrich_claims(MG.touched_by(store.read("stg_claims", schemas.CLAIM), landed), patients), "mart-source")
+        reached, kept = MG.upsert_parts(mart, source, "claim_id", "updated_at", M.MART_COLUMNS)
+        store.replace("fct_claims", reached, partition_by=MART_PARTITION, sort_within=MART_CLUSTER, settled=kept)
 
         step = A.RECONCILIATION
         R.batch_reconciliation(landed.withColumn("batch_file", F.lit(batch_file))).collect()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from claimtide.operators.keybits import KeyBits
+from claimtide.operators.merge import upsert_parts
 from claimtide.operators.replay import KeyedReplay
 from tests.compare import assert_same_bag, rows_of_spark
 
@@ -50,3 +51,12 @@ def test_many_batch_rows_do_not_move_the_rows_they_leave_alone(spark):
     assert "hashpartitioning" not in final._jdf.queryExecution().executedPlan().toString()
     assert final.filter("value = 'new'").count() == source.count() > 4_096
     assert final.count() == 50_000
+
+
+def test_an_upsert_joins_only_stored_rows_that_the_source_may_name(spark):
+    stored = spark.range(50_000).select(F.concat(F.lit("k"), "id").alias("id"), F.lit(1).alias("at"), F.lit("old").alias("value"))
+    source = spark.createDataFrame([("k7", 2, "new"), ("x", 1, "new")], "id string, at int, value string")
+    reached, kept = upsert_parts(stored, source, "id", "at", ["id", "at", "value"])
+    assert_same_bag(rows_of_spark(reached.filter("value = 'new'")), [("k7", 2, "new"), ("x", 1, "new")])
+    assert reached.count() < 1_000 and reached.count() + kept.count() == 50_001
+    assert "Exchange" not in kept._jdf.queryExecution().executedPlan().toString()
